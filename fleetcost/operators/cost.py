@@ -299,3 +299,12 @@ def forecast_peak_workers(demand: DataFrame, horizon_weeks: int = 1) -> DataFram
         F.coalesce(F.col("_slope"), F.lit(0.0)).alias("weekly_trend"),
         forecast.alias("forecast_peak_workers"),
     )
+
+
+def bucket_runs_by_day(priced: DataFrame, width: int = DEFAULT_WIDTH_MINUTES) -> DataFrame:
+    """Buckets labelled from each run's own UTC midnight instead of a global origin.
+
+    Needs no global minimum, so a stream can bucket each run on arrival.  For a
+    width that divides a day the labels equal those of ``bucket_runs``.
+    """
+    return bucket_runs(priced, F.to_date("job_start_time_dt").cast("timestamp_ntz"), width)

@@ -155,17 +155,15 @@ def cluster_timeline_compat(raw_events: DataFrame, known_clusters: DataFrame | N
     return _event_columns(real.unionByName(fillers))
 
 
-def synthesize_run_events(latest_runs: DataFrame, inferred_clusters: DataFrame) -> DataFrame:
-    """A start and a stop event for each recovered job cluster, spanning its runs.
+def run_spans(run_clusters: DataFrame) -> DataFrame:
+    """First start, last end and whether any run is open, per run cluster.
 
-    RUNNING (no. 1, flag true) at the earliest start; TERMINATING (no. 2, flag
-    false) at the latest end, left out while any of its runs is unfinished.
-    Runs are reduced per cluster before joining, so a busy cluster costs one
-    partial aggregate, not a skewed join.
+    ``run_clusters`` has ``cluster_id``, ``start_time`` and ``end_time`` (0 while
+    running).  Runs are reduced with a partial aggregate, so a busy cluster
+    costs no skewed join.
     """
-    spans = (
-        latest_runs.select(F.col("cluster_instance.cluster_id").alias("cluster_id"), "start_time", "end_time")
-        .where(F.col("cluster_id").isNotNull())
+    return (
+        run_clusters.where(F.col("cluster_id").isNotNull())
         .groupBy("cluster_id")
         .agg(
             F.min("start_time").alias("_first_start"),
@@ -173,6 +171,21 @@ def synthesize_run_events(latest_runs: DataFrame, inferred_clusters: DataFrame)
             F.max(F.col("end_time") == 0).alias("_open"),
         )
     )
+
+
+def synthesize_run_events(latest_runs: DataFrame, inferred_clusters: DataFrame) -> DataFrame:
+    """A start and a stop event for each recovered job cluster, spanning its runs.
+
+    RUNNING (no. 1, flag true) at the earliest start; TERMINATING (no. 2, flag
+    false) at the latest end, left out while any of its runs is unfinished.
+    """
+    spans = run_spans(latest_runs.select(
+        F.col("cluster_instance.cluster_id").alias("cluster_id"), "start_time", "end_time"
+    ))
+    return events_from_spans(spans, inferred_clusters)
+
+
+def events_from_spans(spans: DataFrame, inferred_clusters: DataFrame) -> DataFrame:
     joined = spans.join(inferred_clusters.select("cluster_id", "min_workers", "max_workers"), "cluster_id")
     event = lambda no, state, flag, ts: F.struct(
         F.lit(no).cast("bigint").alias("cluster_event_no"), ts.alias("timestamp"),

@@ -7,7 +7,9 @@ lookup keys, bucket width) are keyword arguments with the documented defaults.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -334,3 +336,47 @@ def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_cluster_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_cluster_events(_fleet(spark, data_dir).raw("raw_cluster_events"))
+
+
+# -- named SQL datasets ---------------------------------------------------------------------
+
+def dataset_frames(fleet: Fleet) -> dict[str, DataFrame]:
+    """The curated tables and dashboard datasets, by dataset name."""
+    attributed = fleet.runs_by_actual_cluster
+    return {
+        "clusters": fleet.clusters,
+        "jobs": fleet.jobs,
+        "jobs_run": fleet.runs,
+        "cluster_events": fleet.timeline,
+        "sku_price": fleet.prices,
+        "cluster_jobs_direct": links.cluster_jobs_direct(fleet.clusters, fleet.jobs),
+        "cluster_events_named": links.cluster_events_named(fleet.clusters, fleet.timeline),
+        "runs_by_pinned_cluster": links.runs_by_pinned_cluster(fleet.clusters, fleet.jobs, fleet.runs),
+        "runs_by_actual_cluster": attributed.drop("cluster_source"),
+        "cluster_events_enriched": links.cluster_events_enriched(fleet.timeline, fleet.clusters),
+        "runs_with_cluster_events": links.runs_with_cluster_events(attributed, fleet.timeline),
+    }
+
+
+def register_views(fleet: Fleet, prefix: str = "fleet") -> list[str]:
+    """Register every dataset as a session view named ``<prefix>_<dataset>``."""
+    if not re.fullmatch(r"[A-Za-z0-9_]+", prefix):
+        raise ValueError("a view prefix may hold only letters, digits and underscores")
+    names = []
+    for name, df in dataset_frames(fleet).items():
+        view = f"{prefix}_{name}"
+        df.createOrReplaceTempView(view)
+        names.append(view)
+    return names
+
+
+def register_datasets(spark: SparkSession, data_dir: str, prefix: str = "fleet") -> DataFrame:
+    """Register the views of one prefix and report each view's row count."""
+    views = register_views(_fleet(spark, data_dir), prefix)
+    counts = [
+        spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(view).alias("view_name"), "row_count"
+        )
+        for view in views
+    ]
+    return reduce(DataFrame.unionByName, counts)
