@@ -13,7 +13,7 @@ from fleetcost.schemas import RUN_COLUMNS
 MESSAGE_LONGEST_KEPT, MESSAGE_KEEP = 399, 397
 
 # Lineage kept beside the curated columns while runs are loaded and merged.
-RUN_LINEAGE = ["_fetched_at", "_page_no", "_page_pos"]
+RUN_LINEAGE = ["_fetched_at", "_page_no", "_page_pos", "_new_cluster", "_creator"]
 
 JAR_PARAMETERS = "task.spark_jar_task.parameters"
 
@@ -46,6 +46,22 @@ def normalize_runs(latest: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("_fetched_at"),
         F.col("page_no").alias("_page_no"),
         F.col("page_pos").alias("_page_pos"),
+        F.col("cluster_spec.new_cluster").alias("_new_cluster"),
+        F.col("creator_user_name").alias("_creator"),
+    )
+
+
+def as_landed(runs: DataFrame) -> DataFrame:
+    """Stored run rows back in the landed shape that cluster and job recovery read."""
+    return runs.select(
+        "run_id",
+        F.col("job_id").cast("bigint").alias("job_id"),
+        F.col("job_run_name").alias("run_name"),
+        F.col("_creator").alias("creator_user_name"),
+        F.col("job_start_time").alias("start_time"),
+        F.coalesce(F.col("job_end_time"), F.lit(0)).alias("end_time"),
+        F.struct(F.col("job_cluster_id").alias("cluster_id")).alias("cluster_instance"),
+        F.struct(F.lit(None).cast("string").alias("existing_cluster_id"), F.col("_new_cluster").alias("new_cluster")).alias("cluster_spec"),
     )
 
 

@@ -6,8 +6,8 @@ Stored layout (below one ``TableStore`` root):
     clusters_inferred     batches    recovered job clusters, appended only when absent
     jobs_listed           snapshot   latest listing row per job (+ fetched_at)
     jobs_inferred         batches    recovered jobs, appended only when absent
-    jobs_run_finished     batches    finished runs; a finished run never changes
-    jobs_run_open         snapshot   runs still running, replaced on every load
+    jobs_run_finished     batches    finished run snapshots; a newer one supersedes on read
+    jobs_run_open         snapshot   runs whose newest snapshot is still running
     run_events            snapshot   start/stop events of recovered clusters
     cluster_events        snapshot   the cluster timeline
     sku_price             snapshot   validated price list (quarantine beside it)
@@ -32,7 +32,7 @@ from fleetcost.schemas import CLUSTER_COLUMNS, COST_ANALYSIS_COLUMNS, JOB_COLUMN
 from fleetcost.session import new_store_path
 from fleetcost.sources.store import TableStore
 
-RUN_STORE_COLUMNS = [*RUN_COLUMNS, "_fetched_at", "_page_no", "_page_pos"]
+RUN_STORE_COLUMNS = [*RUN_COLUMNS, *runs_ops.RUN_LINEAGE]
 
 
 def _latest_by_fetch(df: DataFrame, key: str, fetched: str) -> DataFrame:
@@ -76,13 +76,29 @@ class FleetStore:
         parts = [p.select(*JOB_COLUMNS) for p in (listed, inferred) if p is not None]
         return _union_or(*parts) if len(parts) == 2 else (parts[0] if parts else None)
 
-    def stored_runs(self) -> DataFrame | None:
-        """All stored runs with lineage: finished batches plus the open snapshot."""
-        finished = self.store.read_batches("jobs_run_finished")
+    def stored_runs(self, exclude_batch: str | None = None) -> DataFrame | None:
+        """All stored runs with lineage: the newest stored snapshot of each run.
+
+        A run's snapshot is superseded, never edited: a later batch (or the open
+        snapshot) holding a newer landing of the run wins on read.
+        """
+        finished = self.store.read_batches("jobs_run_finished", exclude=exclude_batch)
         opened = self.store.read_snapshot("jobs_run_open")
-        if finished is not None and opened is not None:
-            opened = opened.join(finished.select("run_id"), "run_id", "left_anti")
-        return _union_or(finished, opened)
+        both = _union_or(finished, opened)
+        return None if both is None else _latest_by_fetch(both, "run_id", "_fetched_at")
+
+    def clusters_for_runs(self) -> DataFrame | None:
+        """Listed clusters plus clusters recovered from the newest stored snapshot of each run.
+
+        Unlike the append-only ``clusters_inferred`` table this follows later
+        snapshots, so reports over stored runs equal those over landed runs.
+        """
+        listed = self.store.read_snapshot("clusters_listed")
+        runs = self.stored_runs()
+        if listed is None or runs is None:
+            return self.clusters()
+        inferred = clusters_ops.infer_clusters(runs_ops.as_landed(runs), listed.select("cluster_id"))
+        return clusters_ops.clusters_table(listed.select(*CLUSTER_COLUMNS), inferred)
 
     def jobs_run(self) -> DataFrame | None:
         runs = self.stored_runs()
@@ -111,42 +127,35 @@ class FleetStore:
     def load_runs(self, fleet: Fleet, batch_id: str | None = None) -> DataFrame:
         """Merge the fleet's landed run pages into the stored run, cluster, job and event tables.
 
-        Finished runs are appended once and never change; runs still running go
-        to the open snapshot and are replaced by later snapshots.  New runs are
-        numbered on from the stored maximum ``run_event_no``.
+        Only runs that are new, or landed again later than their stored snapshot,
+        are written: finished ones as an appended batch, running ones into the
+        open snapshot.  A run keeps its ``run_event_no``; new runs are numbered on
+        from the stored maximum.
         """
         batch_id = batch_id or self.store.next_batch_id("jobs_run_finished")
         replay = self.store.has_batch("jobs_run_finished", batch_id)
-        finished = self.store.read_batches("jobs_run_finished", exclude=batch_id)
+        stored = self.stored_runs(exclude_batch=batch_id)
         opened = self.store.read_snapshot("jobs_run_open")
 
-        incoming = fleet.run_rows.withColumn("run_event_no", F.lit(None).cast("bigint"))
-        if finished is not None:
-            incoming = incoming.join(finished.select("run_id"), "run_id", "left_anti")
-        candidates = incoming.select(*RUN_STORE_COLUMNS)
-        if opened is not None:
-            candidates = candidates.unionByName(opened.select(*RUN_STORE_COLUMNS))
-        latest = _latest_by_fetch(candidates, "run_id", "_fetched_at")
-        if opened is not None:
-            kept_numbers = opened.select("run_id", F.col("run_event_no").alias("_kept_no"))
-            latest = latest.join(kept_numbers, "run_id", "left").withColumn(
-                "run_event_no", F.coalesce(F.col("run_event_no"), F.col("_kept_no"))
-            ).drop("_kept_no")
-        numbered_before = _union_or(finished, opened)
-        top = F.lit(0).cast("bigint") if numbered_before is None else numbered_before.select(
-            F.coalesce(F.max("run_event_no"), F.lit(0)).cast("bigint")
-        ).scalar()
-        fresh = runs_ops.number_runs(latest.where(F.col("run_event_no").isNull()).drop("run_event_no"), top + 1)
-        merged = latest.where(F.col("run_event_no").isNotNull()).select(*RUN_STORE_COLUMNS).unionByName(
-            fresh.select(*RUN_STORE_COLUMNS)
-        )
+        incoming = fleet.run_rows
+        if stored is None:
+            newer = incoming.withColumn("_kept_no", F.lit(None).cast("bigint"))
+            top = F.lit(0).cast("bigint")
+        else:
+            known = stored.select("run_id", F.col("_fetched_at").alias("_stored_at"), F.col("run_event_no").alias("_kept_no"))
+            newer = incoming.join(known, "run_id", "left").where(
+                F.col("_stored_at").isNull() | (F.col("_fetched_at") > F.col("_stored_at"))
+            ).drop("_stored_at")
+            top = stored.select(F.coalesce(F.max("run_event_no"), F.lit(0)).cast("bigint")).scalar()
+        kept = newer.where(F.col("_kept_no").isNotNull()).withColumn("run_event_no", F.col("_kept_no"))
+        fresh = runs_ops.number_runs(newer.where(F.col("_kept_no").isNull()).drop("_kept_no"), top + 1)
+        merged = kept.select(*RUN_STORE_COLUMNS).unionByName(fresh.select(*RUN_STORE_COLUMNS))
 
         if not replay:
             self.store.append_batch("jobs_run_finished", batch_id, merged.where(~F.col("job_is_running")))
-        all_finished = self.store.read_batches("jobs_run_finished")
         still_open = merged.where(F.col("job_is_running"))
-        if all_finished is not None:
-            still_open = still_open.join(all_finished.select("run_id"), "run_id", "left_anti")
+        if opened is not None:
+            still_open = opened.select(*RUN_STORE_COLUMNS).join(merged.select("run_id"), "run_id", "left_anti").unionByName(still_open)
         self.store.write_snapshot("jobs_run_open", still_open)
 
         self._append_inferred(fleet, batch_id)

@@ -55,8 +55,7 @@ def ingest_runs(pages: DataFrame, store: FleetStore, static: dict[str, DataFrame
 
 
 def _priced_from_store(store: FleetStore, prices: DataFrame) -> DataFrame:
-    runs = store.stored_runs()
-    return cost.priced_runs(runs, store.clusters(), prices)
+    return cost.priced_runs(store.stored_runs(), store.clusters_for_runs(), prices)
 
 
 def refresh_cost_by_sku(prices: DataFrame) -> Callable[[FleetStore], None]:

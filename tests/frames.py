@@ -28,8 +28,11 @@ def _norm(v):
         return bool(v)
     if isinstance(v, (float, np.floating)) and math.isnan(v):
         return None
-    if isinstance(v, (int, np.integer, float, np.floating, decimal.Decimal)):
-        return float(v)
+    if isinstance(v, (int, np.integer)):
+        return int(v)
+    if isinstance(v, (float, np.floating, decimal.Decimal)):
+        v = float(v)
+        return int(v) if v.is_integer() and abs(v) < 2**53 else v
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, dict):
@@ -48,7 +51,9 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row)
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    approx = tuple((x is None, f"{x:.6g}" if isinstance(x, float) else "") for x in row)
+    return exact + approx
 
 
 def rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
@@ -84,4 +89,5 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
-    return f"{len(a)} vs {len(b)} rows; only in first: {only_a}; only in second: {only_b}"
+    first_bad = next(((x, y) for x, y in zip(a, b) if not _close(x, y)), None)
+    return f"{len(a)} vs {len(b)} rows; only in first: {only_a}; only in second: {only_b}; first unequal pair: {first_bad}"
