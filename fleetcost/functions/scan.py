@@ -123,6 +123,9 @@ def ordered_scan(
         carried_cols.append(F.lead(f"_s_{out}").over(ws).alias(f"_c_{out}"))
     carried = summary.select(*carried_cols)
 
+    # The rows are already partitioned and sorted on (key, bucket) by the local
+    # window, so a sort-merge join moves only the small carried summary;
+    # adaptive execution may broadcast the summary when its measured size is small.
     joined = local.join(carried, [*keys, "_b"], "inner")
     results = []
     if index:

@@ -101,21 +101,26 @@ def cluster_timeline(raw_events: DataFrame, known_clusters: DataFrame | None = N
         F.coalesce(F.col("_last_min"), F.lit(0)).alias("cluster_min_workers"),
         F.coalesce(F.col("_last_max"), F.lit(0)).alias("cluster_max_workers"),
     )
-    real = scanned.select(
-        "cluster_id", "timestamp", "page_no", "page_pos", F.lit(0).alias("_filler"),
-        F.col("type").alias("cluster_state"),
-        (F.col("type") != "TERMINATING").alias("cluster_status_flag"),
-        "cluster_min_workers", "cluster_max_workers", "current_num_workers", "target_num_workers",
+    # Each real row and the fillers it opens come out of one generator, so the
+    # scan feeding them is computed once.
+    first = F.col("_last_term") + F.lit(filler_step_ms)
+    reopens = (F.col("type") == "RUNNING") & (F.col("_prev_edge") == "TERMINATING") & (first < F.col("timestamp"))
+    filler_times = F.when(reopens, F.sequence(first, F.col("timestamp") - F.lit(1), F.lit(filler_step_ms).cast("bigint"))).otherwise(
+        F.array().cast("array<bigint>")
     )
-    reopening = scanned.where((F.col("type") == "RUNNING") & (F.col("_prev_edge") == "TERMINATING"))
-    fillers = _fillers(reopening, F.col("_last_term"), filler_step_ms).select(
-        "cluster_id", F.col("_filler_ts").alias("timestamp"), "page_no", "page_pos", F.lit(1).alias("_filler"),
-        F.lit(FILLER_STATE).alias("cluster_state"), F.lit(False).alias("cluster_status_flag"),
-        "cluster_min_workers", "cluster_max_workers",
-        F.lit(0).alias("current_num_workers"), F.lit(0).alias("target_num_workers"),
+    row = lambda ts, filler, state, flag, current, target: F.struct(
+        ts.alias("timestamp"), F.lit(filler).alias("_filler"), state.alias("cluster_state"), flag.alias("cluster_status_flag"),
+        current.alias("current_num_workers"), target.alias("target_num_workers"),
+    )
+    real_row = row(F.col("timestamp"), 0, F.col("type"), F.col("type") != "TERMINATING",
+                   F.col("current_num_workers"), F.col("target_num_workers"))
+    filler_rows = F.transform(filler_times, lambda ts: row(ts, 1, F.lit(FILLER_STATE), F.lit(False), F.lit(0), F.lit(0)))
+    rows = scanned.select(
+        "cluster_id", "page_no", "page_pos", "cluster_min_workers", "cluster_max_workers",
+        F.inline(F.concat(F.array(real_row), filler_rows)),
     )
     numbered = ordered_scan(
-        real.unionByName(fillers), ["cluster_id"], _bucket(width=bucket_ms),
+        rows, ["cluster_id"], _bucket(width=bucket_ms),
         [F.col("timestamp"), F.col("_filler"), F.col("page_no"), F.col("page_pos")],
         index="cluster_event_no",
     )

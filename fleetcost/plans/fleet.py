@@ -20,6 +20,7 @@ from fleetcost.operators import links as links_ops
 from fleetcost.operators import runs as runs_ops
 from fleetcost.operators import timeline as timeline_ops
 from fleetcost.schemas import RAW_DDL
+from fleetcost.session import apply_plan_safety, shared_root
 from fleetcost.sources.landed import latest_snapshot, read_table
 from fleetcost.sources.prices import validate_prices
 
@@ -31,6 +32,7 @@ class Fleet:
         self.spark = spark
         self.tables = tables
         self.tenant = tenant
+        apply_plan_safety(spark)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, tenant: str | None = None) -> "Fleet":
@@ -142,9 +144,20 @@ class Fleet:
         """The greatest event time of all landed events, as a scalar subquery."""
         return self.raw("raw_cluster_events").select(F.max("timestamp")).scalar()
 
+    @cached_property
+    def stored_timeline(self) -> DataFrame:
+        """The timeline written once to the shared checkpoint folder.
+
+        Several reports read the timeline in more than one branch; a reliable
+        checkpoint computes it once and survives the loss of an executor.
+        """
+        shared_root(self.spark)
+        return self.timeline.checkpoint()
+
     @cached_property
     def uptime_rows(self) -> DataFrame:
-        return timeline_ops.uptime_rows(self.timeline, self.end_of_events)
+        shared_root(self.spark)
+        return timeline_ops.uptime_rows(self.stored_timeline, self.end_of_events).checkpoint()
 
     @cached_property
     def uptime_intervals(self) -> DataFrame:

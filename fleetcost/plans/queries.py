@@ -184,7 +184,7 @@ def runs_by_actual_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runs_with_cluster_events(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _fleet(spark, data_dir)
-    return links.runs_with_cluster_events(f.runs_by_actual_cluster, f.timeline)
+    return links.runs_with_cluster_events(f.runs_by_actual_cluster, f.stored_timeline)
 
 
 def runs_with_cluster_events_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +236,8 @@ def cluster_uptime_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_cluster_time(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _fleet(spark, data_dir)
-    return timeline_ops.idle_time(f.uptime_intervals, f.run_rows, f.end_of_events)
+    intervals = f.uptime_intervals.checkpoint()
+    return timeline_ops.idle_time(intervals, f.run_rows, f.end_of_events)
 
 
 # -- cost and sizing ------------------------------------------------------------------------

@@ -8,7 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings the library relies on: UTC wall clock for every *_dt column, adaptive
 # execution for runtime join selection, partition coalescing and skew splits.
+# Broadcast joins are chosen at run time from measured sizes only: plan-time
+# estimates of derived tables (after explode, unions, windows) are not reliable.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    # A union reporting its children's hash partitioning can meet a reused
+    # exchange in a sort-merge join with mismatched partition counts ("Can't zip
+    # RDDs with unequal numbers of partitions"); keep unions unpartitioned.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -30,6 +38,12 @@ def build_session(app_name: str = "fleetcost", master: str | None = None,
     return builder.getOrCreate()
 
 
+def apply_plan_safety(spark: SparkSession) -> None:
+    """Turn off the union partitioning shortcut that breaks plans reusing exchanges."""
+    if spark.conf.get("spark.sql.unionOutputPartitioning", "true") != "false":
+        spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and stored tables.
 
