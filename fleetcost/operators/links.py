@@ -117,17 +117,6 @@ def runs_with_cluster_events(attributed: DataFrame, events: DataFrame, bucket_ms
     return attributed.join(stamped, "run_id").select(*_actual_columns(), "cluster_source", "current_num_workers")
 
 
-def runs_with_cluster_events_compat(attributed: DataFrame, events: DataFrame) -> DataFrame:
-    """The original dataset: each run paired with every event of its cluster, regardless of time.
-
-    The result has (runs x events) rows per cluster; it exists to reproduce the
-    original dashboards and should not be used on large histories.
-    """
-    return attributed.join(events.select("cluster_id", "current_num_workers"), "cluster_id").select(
-        *_actual_columns(), "cluster_source", "current_num_workers"
-    )
-
-
 def cluster_job_report(latest_clusters: DataFrame, latest_jobs: DataFrame, bridge: DataFrame,
                        rules: DataFrame) -> DataFrame:
     """Each cluster with its linked jobs, schedules and link problems, names masked.

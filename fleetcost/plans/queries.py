@@ -187,11 +187,6 @@ def runs_with_cluster_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.runs_with_cluster_events(f.runs_by_actual_cluster, f.stored_timeline)
 
 
-def runs_with_cluster_events_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _fleet(spark, data_dir)
-    return links.runs_with_cluster_events_compat(f.runs_by_actual_cluster, f.timeline)
-
-
 def events_of_known_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _fleet(spark, data_dir)
     return timeline_ops.events_of_known_clusters(f.raw("raw_cluster_events"), f.known_clusters)
