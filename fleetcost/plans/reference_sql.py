@@ -32,6 +32,7 @@ NEEDS = {
     "timeline_events": ["clusters"],
     "timeline_scan": ["timeline_events"],
     "timeline": ["timeline_scan"],
+    "intervals": ["timeline"],
 }
 
 
