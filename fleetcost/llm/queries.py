@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.llm import byte_pieces, language, mixing, near_texts, repeated_lines, toxicity
+from fleetcost.llm import (
+    byte_pieces,
+    chat_template,
+    language,
+    mixing,
+    near_texts,
+    near_vectors,
+    repeated_lines,
+    surrogates,
+    toxicity,
+    vector_search,
+)
 
 TOXIC_FROM = 0.3
 
@@ -29,6 +40,16 @@ def multilingual_ranks() -> str:
     return f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
 
 
+def without_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with personal data and secrets replaced by surrogates.
+
+    The key comes from ``$SURROGATE_KEY``; without it the surrogates are made with a key
+    that is public, which hides nothing from those who know it.
+    """
+    key = os.environ.get("SURROGATE_KEY", "public example key").encode()
+    return surrogates.replace_entities(_table(spark, sf_dir, "documents"), key)
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     ranks = multilingual_ranks()
@@ -73,3 +94,24 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     scored = toxicity.score(docs, fitted_toxicity(docs, _table(spark, sf_dir, "labels")))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of the turns and of the trained-on text of every conversation, read back from its formatted text."""
+    read = chat_template.read_back(chat_template.format_conversations(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+        F.length("trained_on").cast("long").alias("loss_chars"), F.sha2(F.col("trained_on").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return near_vectors.near_duplicates(_table(spark, sf_dir, "embeddings"), cosine=0.95)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return vector_search.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
