@@ -5,7 +5,7 @@ the adjacent pair whose joined bytes have the lowest rank.  sentencepiece merges
 pair with the highest score, so a sentencepiece model whose pieces are the same byte
 strings, scored by negative rank, gives the same segmentation.  The model is
 serialised here straight from the rank file: byte ``b`` is written as the character
-``U+0100 + b`` (sentencepiece works on characters), text is not normalised, and piece
+with code point ``b``, or 256 for 0, which pieces may not hold; text is not normalised, and piece
 ``i`` is the token of rank ``i``, so piece ids are token ids.
 
 Texts are cut into pre-tokens first and each is encoded by itself; decoding maps
@@ -32,10 +32,9 @@ from fleetcost.llm.shared import by_size
 #: How texts are cut into pre-tokens: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Chunks of text a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 800_000
 
 _SPACES_TOGETHER = regex.compile(r"\s |^ | \s| $")
-_TO_CHARACTERS = {b: chr(0x100 + b) for b in range(256)}
 
 
 def _field(number: int, kind: int, payload: bytes) -> bytes:
@@ -55,7 +54,7 @@ def _varint(value: int) -> bytes:
 
 def characters_of(data: bytes) -> str:
     """Bytes as the characters that stand for them in pieces."""
-    return data.decode("latin-1").translate(_TO_CHARACTERS)
+    return data.decode("latin-1").replace("\0", "\u0100")
 
 
 def read_ranks(lines: Iterable[bytes]) -> list[bytes]:
@@ -97,7 +96,8 @@ class Codec:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(pattern)
         self.unknown = self.pieces.unk_id()
-        self.bytes_of = [bytes(ord(c) - 0x100 for c in self.pieces.id_to_piece(i)) for i in range(self.unknown)]
+        self.tokens = {self.pieces.id_to_piece(i): i for i in range(self.unknown)}
+        self.bytes_of = [piece.replace("\u0100", "\0").encode("latin-1") for piece in self.tokens]
         # By chunk: a string stands for itself after a space, a tuple for the string in it.
         self.known: dict[str | tuple[str], bytes] = {}
 
@@ -111,7 +111,7 @@ class Codec:
         """The ids of each pre-token."""
         written = {p: characters_of(p.encode()) for p in pre_tokens}
         # A pre-token that is itself a token is that token, even if merging would stop short of it.
-        ids = {p: [i] for p, i in zip(written, self.pieces.piece_to_id(list(written.values()))) if i != self.unknown}
+        ids = {p: [self.tokens[w]] for p, w in written.items() if w in self.tokens}
         rest = [p for p in written if p not in ids]
         return ids | dict(zip(rest, self.pieces.encode([written[p] for p in rest], num_threads=1)))
 
@@ -147,21 +147,25 @@ def _shared_model(spark, ranks_path: str):
     return spark.sparkContext.broadcast(model_bytes(read_ranks(lines)))
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of the whole ``text`` added as array column ``ids``.
 
+    With ``decoded``, the ids are decoded again at once and their bytes added under that name.
     A null or empty text has no tokens.  Special-token strings are ordinary text.
-    A column of ``docs`` that is named like ``ids`` is replaced.
+    Columns of ``docs`` that are named like the new ones are replaced.
     """
     model = _shared_model(docs.sparkSession, ranks_path)
 
-    @F.pandas_udf("array<int>")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _open(model.value)
         for batch in batches:
-            yield pd.Series([x for part in by_size(batch.fillna("").tolist()) for x in codec.encode(part)], dtype=object)
+            found = [x for part in by_size(batch.fillna("").tolist()) for x in codec.encode(part)]
+            back = [codec.decode(x.tolist()) if decoded else None for x in found]
+            yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "decoded": pd.Series(back, dtype=object)})
 
-    return docs.withColumn(ids, token_ids(F.col(text)))
+    found = docs.withColumn("_tokens", tokens(F.col(text))).withColumn(ids, F.col("_tokens.ids"))
+    return (found.withColumn(decoded, F.col("_tokens.decoded")) if decoded else found).drop("_tokens")
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:

@@ -52,9 +52,8 @@ def without_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
-    ranks = multilingual_ranks()
-    encoded = byte_pieces.encode(_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
-    return byte_pieces.decode(encoded, ranks).select(
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return byte_pieces.encode(docs, multilingual_ranks(), decoded="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
