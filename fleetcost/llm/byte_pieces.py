@@ -32,7 +32,7 @@ from fleetcost.llm.shared import by_size
 #: How texts are cut into pre-tokens: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Chunks of text a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 
 _SPACES_TOGETHER = regex.compile(r"\s |^ | \s| $")
 

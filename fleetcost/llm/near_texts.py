@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.llm.components import components
-from fleetcost.llm.shared import by_size, stored
+from fleetcost.llm.shared import PART_CHARS, by_size, stored
 from fleetcost.llm.shingles import mixed, shingle_sets
 
 BANDS, ROWS = 20, 5  # a pair of similarity 0.85 is missed once in 100,000, one of 0.8 once in 2,500
@@ -119,7 +119,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarit
         for batch in batches:
             good, done = [], 0
             sizes = batch["text_a"].str.len() + batch["text_b"].str.len()
-            for _, part in batch.groupby((sizes.cumsum() // 1_000_000).to_numpy()):
+            for _, part in batch.groupby((sizes.cumsum() // PART_CHARS).to_numpy()):
                 done = len(part)
                 sets = shingle_sets([*part["text_a"], *part["text_b"]])
                 for a, b in zip(sets[:done], sets[done:]):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from fleetcost.session import shared_root
 
 #: Characters that a task works on at once; a longer text is a part of its own.
-PART_CHARS = 1_000_000
+PART_CHARS = 300_000
 
 
 def by_size(texts: list[str], most: int = PART_CHARS) -> Iterator[list[str]]:
