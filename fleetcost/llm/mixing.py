@@ -67,9 +67,10 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: s
         weights: Mapping[str, float] | None = None, seed: int = 0) -> DataFrame:
     """``docs`` with each row repeated by its drawn number of copies, in a global random order.
 
-    Adds ``copy_no`` (from 1) and ``copies``.  Rows that repeat id and text draw alike.
+    Adds ``copy_no`` (from 1) and ``copies``, in place of columns of these names.  Rows that repeat id and text draw alike.
     An empty table gives an empty one.
     """
+    docs = docs.drop("copies", "copy_no", "_source", "_document", "_parts", "_sums", "_place")
     rates = repetition_rates(docs, source, text, weights)
     parts = F.greatest(F.ceil(F.col("rate") / MOST_MEAN), F.lit(1)).cast("int")
     draws = stored(rates.select(F.xxhash64(F.lit("source"), "source").alias("_source"), parts.alias("_parts"),

@@ -81,11 +81,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                         min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later repeated runs cut out of ``text``; the first place keeps its lines.
 
-    Columns and their order stay; ``n_lines_removed`` is added.  Lines match up to white
+    Columns and their order stay; ``n_lines_removed`` is added, or replaced.  Lines match up to white
     space at their ends.  A null text stays null, a document that repeats another one
     whole is left with an empty text, and texts under ``min_words`` words stay as they
     are.  Rows that repeat both id and text are one document and are treated alike.
     """
+    docs = docs.drop("n_lines_removed", "_doc", "_cut")
     doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
     spans = repeated_runs(docs, doc_id, text, min_words).groupBy("doc").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("cut"))

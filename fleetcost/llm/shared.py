@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from fleetcost.sources.store import stored_copy as stored
 
-from fleetcost.session import shared_root
+__all__ = ["PART_CHARS", "by_size", "stored"]
 
 #: Characters that a task works on at once; a longer text is a part of its own.
 PART_CHARS = 300_000
@@ -25,13 +24,3 @@ def by_size(texts: list[str], most: int = PART_CHARS) -> Iterator[list[str]]:
     if part:
         yield part
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    This cuts the lineage so that a lost executor costs no recomputation, and gives the
-    planner the table's real size, from which it chooses between a broadcast and a shuffle.
-    """
-    path = f"{shared_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -184,13 +184,14 @@ def attempts_needed(mentioned: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_entities(docs: DataFrame, key: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with all entities in ``text`` replaced, and their number as ``n_replaced``.
+    """``docs`` with all entities in ``text`` replaced, and their number as ``n_replaced``, in place of a column of this name.
 
     Columns and their order stay.  A null text stays null, and texts without entities stay as
     they are.  Raises ValueError for an empty key, whose stand-ins anybody could work out.
     """
     if not key:
         raise ValueError("the key must not be empty")
+    docs = docs.drop("n_replaced", "_row", "_retried", "_new")
     row = F.xxhash64(doc_id, text)
     texts = docs.where(F.col(text).isNotNull()).select(row.alias("row"), F.col(text).alias("text"))
     mentioned = stored(_mapped(texts, lambda r: [(r.row, _group(k), e) for k, e in {x[2:] for x in entities(r.text)}],

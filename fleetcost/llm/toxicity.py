@@ -42,6 +42,7 @@ def n_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Both lists of beginnings have the end added.  Words are runs of letters.
     """
     codes, begins = letter_codes(texts)
+    codes = np.pad(codes, (0, max(N_GRAMS)))
     letter = codes != 0
     first = np.flatnonzero(~letter[:-1] & letter[1:]) + 1
     last = np.flatnonzero(letter[:-1] & ~letter[1:]) + 2  # with the character after the word
