@@ -5,19 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Cascading substitution needs every rule in every task; beyond this many rules a
-# dictionary is refused rather than shipped to each task.
-MAX_CASCADE_RULES = 100_000
-
-
 def rules_in_order(rules: DataFrame) -> Column:
     """The dictionary as one sorted array value, as a scalar subquery.
 
-    Spark evaluates the subquery once and ships the small array to the tasks.
+    Spark evaluates the subquery once and ships the array to the tasks; its size
+    is that of the hand-kept dictionary, not of the texts.
     """
-    n = rules.limit(MAX_CASCADE_RULES + 1).count()
-    if n > MAX_CASCADE_RULES:
-        raise ValueError(f"masking dictionary has more than {MAX_CASCADE_RULES} rules")
     packed = rules.select(
         F.array_sort(F.collect_list(F.struct(F.col("ord"), F.col("plain"), F.col("masked")))).alias("rules")
     )

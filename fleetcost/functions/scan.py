@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcost.sources.store import stored_copy
+
 Spec = Sequence[tuple[str, Column]]
 
 
@@ -148,19 +150,25 @@ def ordered_scan(
 
 def global_positions(df: DataFrame, order: Sequence[Column | str], out: str = "position",
                      start: int = 1) -> DataFrame:
-    """Number rows ``start``, ``start + 1``, ... in ``order`` (which must be total)."""
+    """Number rows ``start``, ``start + 1``, ... in ``order`` (which must be total).
+
+    Each row's partition and place in it are written down together with the row before
+    anything is counted.  Planned twice, the range exchange could cut the order, and
+    adaptive execution merge the partitions, in two different ways.
+    """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = (
+    placed = stored_copy(
         ranged.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .drop("_mid"), "positions",
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     every_partition = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(every_partition), F.lit(0)).alias("_off"))
     # One row per shuffle partition: bounded by the partition count.
     return (
-        tagged.join(F.broadcast(offsets), "_part")
+        placed.join(F.broadcast(offsets), "_part")
         .withColumn(out, F.col("_off") + F.col("_loc") + F.lit(start))
-        .drop("_mid", "_part", "_loc", "_off")
+        .drop("_part", "_loc", "_off")
     )

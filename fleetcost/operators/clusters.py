@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.columns import cut_text
 from fleetcost.functions.masking import whole_value_dictionary, reverse_dictionary
-from fleetcost.functions.sizing import broadcast_if_small
 from fleetcost.schemas import CLUSTER_COLUMNS
 from fleetcost.sources.landed import first_per_key
 
@@ -104,7 +103,7 @@ def mask_values(df: DataFrame, columns: list[str], rules: DataFrame) -> DataFram
 
     An empty replacement keeps the value; a replacement is not masked again.
     """
-    dictionary = broadcast_if_small(whole_value_dictionary(rules))
+    dictionary = whole_value_dictionary(rules)
     for column in columns:
         df = _mask_column(df, column, dictionary)
     return df
@@ -112,7 +111,7 @@ def mask_values(df: DataFrame, columns: list[str], rules: DataFrame) -> DataFram
 
 def unmask_values(df: DataFrame, columns: list[str], rules: DataFrame) -> DataFrame:
     """Restore values equal to a non-empty masked text to the lowest-``ord`` plain text."""
-    dictionary = broadcast_if_small(reverse_dictionary(rules))
+    dictionary = reverse_dictionary(rules)
     for column in columns:
         d = dictionary.select(F.col("masked").alias("_masked"), F.col("plain").alias("_plain"))
         df = (

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.columns import MS_PER_HOUR
 from fleetcost.functions.scan import ordered_scan
-from fleetcost.functions.sizing import broadcast_if_small
 
 DEFAULT_WIDTH_MINUTES = 15
 PRICE_RATES = [
@@ -37,7 +36,7 @@ def priced_runs(runs: DataFrame, clusters: DataFrame, prices: DataFrame) -> Data
         clusters.select(F.col("cluster_id").alias("job_cluster_id"), "node_type_id", "max_workers"),
         "job_cluster_id",
     )
-    price = broadcast_if_small(prices.select(F.col("sku").alias("node_type_id"), *[r for _, r in PRICE_RATES]))
+    price = prices.select(F.col("sku").alias("node_type_id"), *[r for _, r in PRICE_RATES])
     return on_cluster.join(price, "node_type_id").withColumn("mins", minutes())
 
 
@@ -204,7 +203,7 @@ def unpriced_node_types(runs: DataFrame, clusters: DataFrame, prices: DataFrame)
     on_cluster = runs.join(
         clusters.select(F.col("cluster_id").alias("job_cluster_id"), "node_type_id"), "job_cluster_id"
     ).where(F.col("node_type_id").isNotNull())
-    priced_types = broadcast_if_small(
+    priced_types = (
         prices.where(F.col("hourly_price").isNotNull()).select(F.col("sku").alias("node_type_id"))
     )
     return (

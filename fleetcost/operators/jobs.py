@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.functions.columns import epoch_ms_to_utc, null_if_empty
-from fleetcost.functions.cron import describe_schedule, schedule_slots
+from fleetcost.functions.cron import WEEKDAY_NAMES, describe_schedule, schedule_slots
 from fleetcost.functions.scan import ordered_scan
 from fleetcost.schemas import JOB_COLUMNS
 from fleetcost.sources.landed import first_per_key
@@ -52,8 +52,9 @@ def infer_jobs(latest_runs: DataFrame, listed_job_ids: DataFrame) -> DataFrame:
         F.col("creator_user_name").alias("job_creator_user_name"),
         F.lit(None).cast("string").alias("pause_status"),
         F.lit(None).cast("string").alias("quartz_cron_expression"),
-        F.date_format(started, "yyyy-MM-dd HH:mm:ss").alias("schedule_desc"),
-        F.date_format(started, "EEEE").alias("schedule_day_of_week"),
+        # Not date_format, which would convert from the session's time zone.
+        started.cast("string").alias("schedule_desc"),
+        F.element_at(F.array(*map(F.lit, WEEKDAY_NAMES)), F.dayofweek(started.cast("date"))).alias("schedule_day_of_week"),
         F.hour(started).alias("schedule_hour_of_day"),
         F.minute(started).alias("schedule_min_of_hour"),
     )

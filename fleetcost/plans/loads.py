@@ -22,6 +22,8 @@ after a failure leaves the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,11 @@ class FleetStore:
     def fresh(cls, spark: SparkSession, label: str) -> "FleetStore":
         return cls(spark, new_store_path(spark, label))
 
+    @classmethod
+    def at(cls, spark: SparkSession, warehouse: str | None, label: str) -> "FleetStore":
+        """The tables in folder ``warehouse``, or a new set of tables without one."""
+        return cls(spark, warehouse) if warehouse else cls.fresh(spark, label)
+
     # -- readers -------------------------------------------------------------------
     def clusters(self) -> DataFrame | None:
         listed = self.store.read_snapshot("clusters_listed")
@@ -158,11 +165,11 @@ class FleetStore:
             still_open = opened.select(*RUN_STORE_COLUMNS).join(merged.select("run_id"), "run_id", "left_anti").unionByName(still_open)
         self.store.write_snapshot("jobs_run_open", still_open)
 
-        self._append_inferred(fleet, batch_id)
+        self.append_inferred(fleet, batch_id)
         self._rebuild_run_events()
         return self.jobs_run()
 
-    def _append_inferred(self, fleet: Fleet, batch_id: str) -> None:
+    def append_inferred(self, fleet: Fleet, batch_id: str) -> None:
         clusters = fleet.inferred_clusters
         stored = self.clusters()
         if stored is not None:
@@ -215,62 +222,70 @@ class FleetStore:
 
 
 # -- named loads over a folder of landed tables ----------------------------------------
+#
+# ``warehouse`` is the folder of the stored tables.  Loads that are given the same folder
+# build on each other's tables; without it, a load writes a set of tables of its own.
+
 
-def load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_clusters(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     fleet = Fleet.from_dir(spark, data_dir)
-    return FleetStore.fresh(spark, "load_clusters").load_clusters(fleet.raw("raw_clusters"))
+    return FleetStore.at(spark, warehouse, "load_clusters").load_clusters(fleet.raw("raw_clusters"))
 
 
-def load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_jobs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     fleet = Fleet.from_dir(spark, data_dir)
-    return FleetStore.fresh(spark, "load_jobs").load_jobs(fleet.raw("raw_jobs"))
+    return FleetStore.at(spark, warehouse, "load_jobs").load_jobs(fleet.raw("raw_jobs"))
 
 
-def _listed_store(spark: SparkSession, fleet: Fleet, label: str) -> FleetStore:
-    store = FleetStore.fresh(spark, label)
+def _listed_store(spark: SparkSession, fleet: Fleet, warehouse: str | None, label: str) -> FleetStore:
+    store = FleetStore.at(spark, warehouse, label)
     store.load_clusters(fleet.raw("raw_clusters"))
     store.load_jobs(fleet.raw("raw_jobs"))
     return store
 
 
-def load_job_runs(spark: SparkSession, data_dir: str, tenant: str | None = None) -> DataFrame:
+def load_job_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None, tenant: str | None = None) -> DataFrame:
     fleet = Fleet.from_dir(spark, data_dir, tenant=tenant)
-    return _listed_store(spark, fleet, "load_job_runs").load_runs(fleet)
+    return _listed_store(spark, fleet, warehouse, "load_job_runs").load_runs(fleet)
 
 
-def incremental_run_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load runs landed before the median landing instant, then the rest on top."""
+def incremental_run_load(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                         since: dt.datetime | None = None) -> DataFrame:
+    """Load runs landed before the instant ``since``, then the rest on top.
+
+    Without an instant, the median landing instant is taken.
+    """
     fleet = Fleet.from_dir(spark, data_dir)
-    store = _listed_store(spark, fleet, "incremental_run_load")
+    store = _listed_store(spark, fleet, warehouse, "incremental_run_load")
     raw_runs = fleet.raw("raw_runs")
-    cut = raw_runs.select(F.percentile_approx("fetched_at", 0.5)).scalar()
+    cut = F.lit(since) if since else raw_runs.select(F.percentile_approx("fetched_at", 0.5)).scalar()
     for part in (raw_runs.where(F.col("fetched_at") < cut), raw_runs.where(F.col("fetched_at") >= cut)):
         store.load_runs(Fleet(spark, {**fleet.tables, "raw_runs": part}))
     return store.jobs_run()
 
 
-def load_cluster_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_cluster_timeline(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     fleet = Fleet.from_dir(spark, data_dir)
-    return FleetStore.fresh(spark, "load_cluster_timeline").load_timeline(fleet)
+    return FleetStore.at(spark, warehouse, "load_cluster_timeline").load_timeline(fleet)
 
 
-def load_sku_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_sku_prices(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     fleet = Fleet.from_dir(spark, data_dir)
-    return FleetStore.fresh(spark, "load_sku_prices").load_prices(fleet.raw("sku_prices"))
+    return FleetStore.at(spark, warehouse, "load_sku_prices").load_prices(fleet.raw("sku_prices"))
 
 
-def materialize_cost_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialize_cost_analysis(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     fleet = Fleet.from_dir(spark, data_dir)
-    return FleetStore.fresh(spark, "cost_analysis").materialize_cost_analysis(fleet)
+    return FleetStore.at(spark, warehouse, "cost_analysis").materialize_cost_analysis(fleet)
 
 
-def sku_sizing_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_sizing_from_store(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per-SKU peak demand read back from the stored cost_analysis table."""
-    stored = materialize_cost_analysis(spark, data_dir)
+    stored = materialize_cost_analysis(spark, data_dir, warehouse)
     return cost.sku_sizing(cost.demand_by_bucket(stored))
 
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_constraints(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     fleet = Fleet.from_dir(spark, data_dir)
     tables = {
         "clusters": fleet.clusters,
@@ -280,9 +295,33 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         "sku_price": fleet.prices,
         "cluster_jobs": fleet.bridge,
     }
-    return FleetStore.fresh(spark, "check_constraints").store_audit(tables)
+    return FleetStore.at(spark, warehouse, "check_constraints").store_audit(tables)
+
+
+def build_and_store_bridge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    fleet = Fleet.from_dir(spark, data_dir)
+    return FleetStore.at(spark, warehouse, "cluster_jobs").store_bridge(fleet)
+
+
+def store_inferred_clusters(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append the clusters that only run history tells of to the stored clusters; return those appended so far."""
+    fleet = Fleet.from_dir(spark, data_dir)
+    store = _listed_store(spark, fleet, warehouse, "infer_clusters")
+    store.append_inferred(fleet, store.store.next_batch_id("clusters_inferred"))
+    return store.store.read_batches("clusters_inferred")
+
+
+def store_inferred_jobs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append the jobs that only run history tells of to the stored jobs; return those appended so far."""
+    fleet = Fleet.from_dir(spark, data_dir)
+    store = _listed_store(spark, fleet, warehouse, "infer_jobs")
+    store.append_inferred(fleet, store.store.next_batch_id("jobs_inferred"))
+    return store.store.read_batches("jobs_inferred")
 
 
-def build_and_store_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_run_events(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store runs, and beside the timeline the start and stop events of clusters that only they tell of."""
     fleet = Fleet.from_dir(spark, data_dir)
-    return FleetStore.fresh(spark, "cluster_jobs").store_bridge(fleet)
+    store = _listed_store(spark, fleet, warehouse, "run_events")
+    store.load_runs(fleet)
+    return store.run_events()

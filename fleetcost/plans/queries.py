@@ -221,7 +221,7 @@ def cluster_uptime_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("up_hours").alias("up_hours"), F.sum("worker_hours").alias("worker_hours")
     )
     priced = per_cluster.join(f.clusters.select("cluster_id", "node_type_id"), "cluster_id", "left").join(
-        F.broadcast(f.prices.select(F.col("sku").alias("node_type_id"), "hourly_price")), "node_type_id", "left"
+        f.prices.select(F.col("sku").alias("node_type_id"), "hourly_price"), "node_type_id", "left"
     )
     return priced.where(F.col("up_hours") > 0).select(
         "cluster_id", "node_type_id", "up_hours", "worker_hours",

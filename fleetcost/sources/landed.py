@@ -28,17 +28,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_DDL[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _landed_pages(spark: SparkSession, path: str, envelope: str) -> DataFrame:
+    """Landed lines parsed as ``envelope``, with the text of those that do not parse in ``_corrupt_record``."""
+    parsed = F.from_json("value", f"{envelope}, _corrupt_record STRING",
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    return spark.read.text(path).where(F.trim("value") != "").select(parsed.alias("page")).select("page.*")
+
+
 def read_landed_json(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Landed JSON pages (one envelope per line) as one row per array element.
 
     Each line holds the API's envelope plus ``page_no`` and ``fetched_at``.  An
     envelope without the array adds no rows.  ``page_pos`` is the element's
-    position in its page.  Malformed lines are dropped here; ``landing_rejects``
-    returns them.
+    position in its page.  Malformed lines are left out here and returned by
+    ``landing_rejects``.
     """
     field = ENVELOPE_FIELDS[name]
     envelope = envelope_ddl(field, RAW_DDL[name])
-    pages = spark.read.schema(envelope).option("mode", "DROPMALFORMED").json(path)
+    pages = _landed_pages(spark, path, envelope).where("_corrupt_record is null")
     exploded = pages.select(
         F.posexplode(F.col(field)).alias("page_pos", "element"), "page_no", "fetched_at"
     )
@@ -52,13 +59,7 @@ def read_landed_json(spark: SparkSession, path: str, name: str) -> DataFrame:
 def landing_rejects(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Lines of a landed JSON folder that do not parse as the declared envelope."""
     field = ENVELOPE_FIELDS[name]
-    envelope = envelope_ddl(field, RAW_DDL[name]) + ", _corrupt_record STRING"
-    pages = (
-        spark.read.schema(envelope)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .json(path)
-    )
+    pages = _landed_pages(spark, path, envelope_ddl(field, RAW_DDL[name]))
     return pages.where(F.col("_corrupt_record").isNotNull()).select("_corrupt_record")
 
 

@@ -15,10 +15,23 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetcost.session import new_store_path
+
 _VERSION = re.compile(r"^v=(\d+)$")
 _BATCH = re.compile(r"^batch=(.+)$")
 
 
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    This freezes its rows, cuts the lineage so that a lost executor costs no recomputation,
+    and gives the planner the real size, from which it chooses between a broadcast and a shuffle.
+    """
+    path = new_store_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Stored tables below one root folder."""
 

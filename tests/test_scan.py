@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,3 +59,20 @@ def test_global_positions_are_dense_and_ordered(spark):
     got.sort()
     assert [p for p, _, _ in got] == list(range(1, 2001))
     assert [(t, s) for _, t, s in got] == sorted((t, s) for _, t, s in got)
+
+
+@pytest.mark.parametrize("conf", [
+    {}, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}])
+def test_global_positions_keep_every_row_however_partitions_fall(spark, conf):
+    """Wide rows in many partitions, which adaptive execution merges by their size."""
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        df = spark.range(60_000).selectExpr("id", "(id * 7919) % 60000 AS place", "repeat(string(id), 20 * int(id % 3)) AS payload")
+        got = global_positions(df.repartition(40), ["place"])
+        assert got.where("position != place + 1").count() == 0
+        assert got.agg(F.count("*"), F.count_distinct("position")).first() == (60_000, 60_000)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
