@@ -25,7 +25,7 @@ DIMENSIONS = 4096
 SAMPLE = 400
 CENTROIDS = 3
 #: A text this much further away than the furthest hundredth of a centroid's own texts is rejected.
-TOLERANCE = 1.25
+TOLERANCE = 2.0
 UNKNOWN = "und"
 
 
