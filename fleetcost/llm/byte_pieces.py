@@ -160,9 +160,10 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _open(model.value)
         for batch in batches:
-            found = [x for part in by_size(batch.fillna("").tolist()) for x in codec.encode(part)]
-            back = [codec.decode(x.tolist()) if decoded else None for x in found]
-            yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "decoded": pd.Series(back, dtype=object)})
+            for part in by_size(batch.fillna("").tolist()):  # each part leaves the worker at once
+                found = codec.encode(part)
+                back = [codec.decode(x.tolist()) if decoded else None for x in found]
+                yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "decoded": pd.Series(back, dtype=object)})
 
     found = docs.withColumn("_tokens", tokens(F.col(text))).withColumn(ids, F.col("_tokens.ids"))
     return (found.withColumn(decoded, F.col("_tokens.decoded")) if decoded else found).drop("_tokens")
