@@ -33,7 +33,8 @@ def count_vectors(texts: list[str]) -> np.ndarray:
     """Counts of hashed letter n-grams of length 1 to 3, word ends included, one row per text."""
     codes, begins = letter_codes(texts)
     padded = np.concatenate([codes, np.zeros(2, np.uint32)])
-    one, two, three = codes, padded[1:-1], padded[2:]
+    one, two = codes, padded[1:-1]
+    three = np.where(two == 0, np.uint32(0), padded[2:])  # nothing beyond the end of a word
     full = codes != 0
     hashed = []
     for n, value in enumerate((one, one * np.uint32(31) + two, (one * np.uint32(31) + two) * np.uint32(31) + three), 1):

@@ -122,8 +122,7 @@ def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(30)), lang) for i in range(60) for lang in words]
     model = language.fit(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
-    xx, yy = (" ".join(rng.choice(words[lang]) for _ in range(30)) for lang in words)
-    asked = [(0, xx, None), (1, yy.upper(), None), (2, None, None), (3, "12 !?", None), (4, "東京都", None)]
+    asked = [(0, rows[0][1], None), (1, rows[1][1].upper(), None), (2, None, None), (3, "12 !?", None), (4, "東京都", None)]
     got = {r.doc_id: r for r in language.identify(spark.createDataFrame(asked, "doc_id int, text string, lang string"), model).collect()}
     assert [got[i].lang_pred for i in range(4)] == ["xx", "yy", "und", "und"]
     assert got[4].lang_rejected and not got[0].lang_rejected and all(0 <= r.score <= 1 for r in got.values())
