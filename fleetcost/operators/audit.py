@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.functions.columns import join_key_values
 from fleetcost.functions.scan import ordered_scan
+from fleetcost.sources.store import stored_copy
 
 # Column widths (characters) of the curated tables, per table.
 ID_WIDTH = 30
@@ -51,33 +51,40 @@ FOREIGN_KEYS = [
 ]
 
 
-def _violation(df: DataFrame, table: str, rule: str, column: str, key: Sequence[str]) -> DataFrame:
+def _violation(df: DataFrame, table: str, rule: str, column: Column) -> DataFrame:
     return df.select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-        join_key_values(*key).alias("key_value"),
+        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), column.alias("column_name"),
+        join_key_values(*PRIMARY_KEYS[table]).alias("key_value"),
     )
 
 
+def _audited(table: str) -> list[str]:
+    """The columns of a table that any rule reads."""
+    links = [column for child, column, _, _ in FOREIGN_KEYS if child == table]
+    return list(dict.fromkeys([*PRIMARY_KEYS[table], *links, *WIDTHS[table]]))
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per row and broken rule: duplicate or NULL primary keys, dangling
-    foreign keys and over-wide text columns."""
+    foreign keys and over-wide text columns.
+
+    Each table is written down once with the columns that rules read, so no rule
+    derives it again.  Rows with a broken key are reported from the key's count.
+    """
+    tables = {name: stored_copy(tables[name].select(*_audited(name)), f"audit-{name}") for name in PRIMARY_KEYS}
     found = []
     for table, key in PRIMARY_KEYS.items():
-        df = tables[table]
-        counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        duplicated = df.join(counts.select(*key), key, "left_semi")
-        null_key = df.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key]))
-        found.append(_violation(duplicated.unionByName(null_key), table, "primary_key", ",".join(key), key))
+        missing = reduce(Column.__or__, [F.col(k).isNull() for k in key])
+        broken = tables[table].groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(missing | (F.col("_n") > 1))
+        each = broken.select(*key, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
+        found.append(_violation(each, table, "primary_key", F.lit(",".join(key))))
+        too_wide = [F.when(F.length(F.col(c).cast("string")) > width, F.lit(c)) for c, width in WIDTHS[table].items()]
+        wide = tables[table].select(*key, F.explode(F.array_compact(F.array(*too_wide))).alias("_column"))
+        found.append(_violation(wide, table, "width", F.col("_column")))
     for child, column, parent, parent_column in FOREIGN_KEYS:
-        df = tables[child].where(F.col(column).isNotNull())
         parents = tables[parent].select(F.col(parent_column).alias(column))
-        dangling = df.join(parents, column, "left_anti")
-        found.append(_violation(dangling, child, "foreign_key", column, PRIMARY_KEYS[child]))
-    for table, widths in WIDTHS.items():
-        df = tables[table]
-        for column, width in widths.items():
-            wide = df.where(F.length(F.col(column).cast("string")) > width)
-            found.append(_violation(wide, table, "width", column, PRIMARY_KEYS[table]))
+        dangling = tables[child].where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+        found.append(_violation(dangling, child, "foreign_key", F.lit(column)))
     return reduce(DataFrame.unionByName, found)
 
 

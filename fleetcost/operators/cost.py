@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcost.functions.columns import MS_PER_HOUR
+from fleetcost.functions.columns import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, utc_to_epoch_ms
 from fleetcost.functions.scan import ordered_scan
 
 DEFAULT_WIDTH_MINUTES = 15
@@ -240,6 +240,69 @@ def peak_concurrent_runs(priced: DataFrame, bucket_ms: int = MS_PER_HOUR) -> Dat
     )
 
 
+def reservation_advice(priced: DataFrame, runs: DataFrame, step_ms: int = DEFAULT_WIDTH_MINUTES * MS_PER_MINUTE) -> DataFrame:
+    """Each VM type's steady worker floor, and what reserving it would save.
+
+    Demand is read at marks ``step_ms`` apart over the run history.  The floor is what
+    demand reaches at nine in ten of the marks with any demand.  Runs are first reduced
+    to changes of demand per VM type and mark, so the windows grow with the time span only.
+    """
+    begin = utc_to_epoch_ms(analysis_begin(runs))
+    marks = F.floor((utc_to_epoch_ms(runs.select(F.max("job_end_time_dt")).scalar()) - begin) / F.lit(step_ms)) + 1
+    first_mark = lambda time: F.ceil((F.col(time) - begin) / F.lit(step_ms))
+    workers = F.coalesce(F.col("max_workers"), F.lit(0)).cast("bigint")
+    changes = priced.where(F.col("job_end_time") > F.col("job_start_time")).select("node_type_id", F.inline(F.array(
+        F.struct(first_mark("job_start_time").alias("at"), workers.alias("change")),
+        F.struct(F.least(first_mark("job_end_time"), marks).alias("at"), (-workers).alias("change")),
+    ))).groupBy("node_type_id", "at").agg(F.sum("change").alias("change"))
+    per_type = Window.partitionBy("node_type_id")
+    in_time = per_type.orderBy("at")
+    demand = changes.select(
+        "node_type_id", F.sum("change").over(in_time).alias("workers"), (F.lead("at").over(in_time) - F.col("at")).alias("held"),
+    ).where("workers > 0").groupBy("node_type_id", "workers").agg(F.sum("held").alias("held"))
+    ranked = demand.select(
+        "*", F.sum("held").over(per_type).alias("busy"), F.sum("held").over(per_type.orderBy(F.desc("workers"))).alias("reached"))
+    steady = ranked.withColumn("floor", F.max(F.when(F.col("reached") * 10 >= F.col("busy") * 9, F.col("workers"))).over(per_type))
+    usage = steady.groupBy("node_type_id", "busy", "floor").agg(F.sum(F.col("held") * F.least("workers", "floor")).alias("used"))
+    rates = priced.groupBy("node_type_id").agg(*[F.max(rate).cast("double").alias(rate) for _, rate in PRICE_RATES[:3]])
+    known = rates.join(usage, "node_type_id", "left").fillna(0, ["busy", "floor", "used"]).withColumn("marks", marks)
+    saving = lambda years, rate: F.lit(years * 8760) * (
+        F.col("used") / F.col("marks") * F.col("hourly_price") - F.col("floor") * F.col(rate))
+    return known.select(
+        "node_type_id", (F.col("busy") / F.col("marks")).alias("busy_share"), F.col("floor").alias("floor_workers"),
+        saving(1, "hourly_price_reserved_1_year").alias("saving_1_year"),
+        saving(3, "hourly_price_reserved_3_year").alias("saving_3_year"),
+    )
+
+
+def failure_streaks(runs: DataFrame, costs: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
+    """Each job's series of failed or timed-out runs between successes, with cost and recovery.
+
+    Runs with other results neither belong to a streak nor end one.  A running count of
+    successes, split into time buckets for busy jobs, tells the streaks apart; the success
+    that ends a streak is counted to it.
+    """
+    decided = runs.where(F.col("job_result_state").isin("SUCCESS", "FAILED", "TIMEDOUT")).select(
+        "job_id", "run_id", "job_start_time", "job_end_time", (F.col("job_result_state") == "SUCCESS").alias("_ok"),
+    ).join(costs.select("run_id", "run_cost"), "run_id", "left")
+    counted = ordered_scan(
+        decided, ["job_id"], F.floor(F.col("job_start_time") / F.lit(bucket_ms)), [F.col("job_start_time"), F.col("run_id")],
+        sums=[("_successes", F.col("_ok").cast("int"))],
+    )
+    failed = lambda value: F.when(~F.col("_ok"), value)
+    streaks = counted.groupBy("job_id", (F.col("_successes") - F.col("_ok").cast("int")).alias("_streak")).agg(
+        F.min(failed(F.struct("job_start_time", "run_id"))).alias("_first"),
+        F.count_if(~F.col("_ok")).alias("failed_runs"),
+        F.max(F.when(F.col("_ok"), F.col("job_end_time"))).alias("recovered_at"),
+        F.sum(failed(F.col("run_cost"))).alias("failed_cost"),
+    )
+    return streaks.where("failed_runs > 0").select(
+        "job_id", F.col("_first.run_id").alias("first_run_id"), "failed_runs", F.col("_first.job_start_time").alias("failed_from"),
+        "recovered_at", ((F.col("recovered_at") - F.col("_first.job_start_time")) / F.lit(float(MS_PER_HOUR))).alias("recovery_hours"),
+        "failed_cost",
+    )
+
+
 def approx_runtime_quantiles(priced: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile run minutes per VM type (rank error <= n / accuracy)."""
     q = F.percentile_approx("mins", [0.5, 0.9, 0.99], accuracy)

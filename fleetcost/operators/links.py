@@ -155,7 +155,7 @@ def cluster_job_report(latest_clusters: DataFrame, latest_jobs: DataFrame, bridg
         .otherwise(F.lit("linked"))
     )
     kind = (
-        F.when(F.col("job_id").isNull(), F.lit(None).cast("string"))
+        F.when(F.col("_listed").isNull(), F.lit(None).cast("string"))
         .when(F.col("_tagged"), F.lit("Job"))
         .when((F.col("_class") == "pinned") & F.col("_scheduled"), F.lit("UI"))
     )

@@ -8,12 +8,11 @@ large share of all events is therefore spread over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcost.functions.columns import MS_PER_DAY, MS_PER_HOUR, epoch_ms_to_utc
 from fleetcost.functions.scan import ordered_scan
-from fleetcost.schemas import EVENT_COLUMNS
 
 TIMELINE_TYPES = ["RUNNING", "RESIZING", "TERMINATING"]
 FILLER_STATE = "TERMINATED"
@@ -262,16 +261,45 @@ def uptime_intervals(rows: DataFrame, end_of_data: Column, bucket_ms: int = SCAN
     )
 
 
-def daily_node_hours(rows: DataFrame) -> DataFrame:
-    """Up hours and worker hours per cluster and UTC day.
+def worker_segments(rows: DataFrame) -> DataFrame:
+    """Spans of uptime with one worker count each.
 
-    Each up row holds its worker count until the next real row (or the end of
-    the data for the last one); the resulting segments are split at midnight.
+    Each up row holds its worker count until the next real row, or the end of
+    the data for the last one.
     """
-    segments = rows.where(F.col("_is_up") & (F.col("_seg_end") > F.col("timestamp"))).select(
+    return rows.where(F.col("_is_up") & (F.col("_seg_end") > F.col("timestamp"))).select(
         "cluster_id", F.col("timestamp").alias("_from"), F.col("_seg_end").alias("_to"),
         F.col("current_num_workers").alias("_workers"),
     )
+
+
+def autoscale_fit(latest_clusters: DataFrame, rows: DataFrame) -> DataFrame:
+    """How long each autoscaled cluster ran at its bounds, and the sizes it typically had.
+
+    Uptime is first summed per cluster and worker count, so a cluster's window
+    holds no more rows than it had different sizes.
+    """
+    bounds = latest_clusters.select("cluster_id", "autoscale.min_workers", "autoscale.max_workers").dropna()
+    held = worker_segments(rows).groupBy("cluster_id", "_workers").agg(F.sum(F.col("_to") - F.col("_from")).alias("_ms"))
+    sizes = Window.partitionBy("cluster_id")
+    shares = held.select(
+        "*", F.sum("_ms").over(sizes).alias("_all_ms"),
+        F.sum("_ms").over(sizes.orderBy("_workers").rowsBetween(Window.unboundedPreceding, 0)).alias("_upto_ms"),
+    )
+    hours = lambda among: F.sum(F.when(among, F.col("_ms")).otherwise(F.lit(0))) / F.lit(float(MS_PER_HOUR))
+    least_for = lambda percent: F.min(F.when(F.col("_upto_ms") * 100 >= F.col("_all_ms") * percent, F.col("_workers")))
+    return shares.join(bounds, "cluster_id").groupBy("cluster_id", "min_workers", "max_workers").agg(
+        hours(F.lit(True)).alias("up_hours"),
+        hours(F.col("_workers") <= F.col("min_workers")).alias("hours_at_min"),
+        hours(F.col("_workers") >= F.col("max_workers")).alias("hours_at_max"),
+        least_for(50).alias("typical_workers"),
+        least_for(95).alias("high_workers"),
+    )
+
+
+def daily_node_hours(rows: DataFrame) -> DataFrame:
+    """Up hours and worker hours per cluster and UTC day; segments are split at midnight."""
+    segments = worker_segments(rows)
     day_ms = F.lit(MS_PER_DAY)
     first_day = F.floor(F.col("_from") / day_ms)
     last_day = F.floor((F.col("_to") - F.lit(1)) / day_ms)
@@ -351,7 +379,3 @@ def idle_time(intervals: DataFrame, runs: DataFrame, end_of_data: Column,
 def events_of_known_clusters(raw_events: DataFrame, known: DataFrame) -> DataFrame:
     """Distinct landed events (copies once) of clusters that are listed or recovered."""
     return raw_events.distinct().join(known.select("cluster_id"), "cluster_id", "left_semi").select(*raw_events.columns)
-
-
-def timeline_columns() -> list[str]:
-    return list(EVENT_COLUMNS)

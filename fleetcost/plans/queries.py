@@ -229,6 +229,12 @@ def cluster_uptime_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_autoscale_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the worker bounds of autoscaled clusters fit the sizes at which they ran."""
+    f = _fleet(spark, data_dir)
+    return timeline_ops.autoscale_fit(f.latest_clusters, f.uptime_rows)
+
+
 def idle_cluster_time(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _fleet(spark, data_dir)
     intervals = f.uptime_intervals.checkpoint()
@@ -316,6 +322,18 @@ def forecast_sku_peak_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.forecast_peak_workers(cost.demand_by_bucket(_fleet(spark, data_dir).bucketed))
 
 
+def sku_reservation_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reserving each VM type's steady worker floor would save."""
+    f = _fleet(spark, data_dir)
+    return cost.reservation_advice(f.priced, f.run_rows)
+
+
+def job_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive failures per job, their cost and the time to recovery."""
+    f = _fleet(spark, data_dir)
+    return cost.failure_streaks(f.run_rows, f.run_costs)
+
+
 def top_jobs_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.top_jobs_by_cost(cost_by_sku_job(spark, data_dir))
 
