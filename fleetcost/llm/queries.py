@@ -84,8 +84,7 @@ def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fitted_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """A model from those labelled documents that are not held out."""
-    marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.fit(docs.where(~_held_out()).select("doc_id", "text").join(marked, "doc_id"))
+    return toxicity.fit(docs.where(~_held_out()), labels)
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

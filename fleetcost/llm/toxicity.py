@@ -206,16 +206,21 @@ def _with_curve(model: Model, texts: list[str], toxic: np.ndarray) -> Model:
     return Model(model.weights, float(at[0] / scale), float(at[1]))
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Model:
-    """Train on at most ``SAMPLE`` toxic and twice as many other texts of ``labelled``.
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> Model:
+    """Train on at most ``SAMPLE`` toxic and twice as many other texts of ``docs`` that ``labels`` marks.
 
-    Rows are picked in the order of a hash of the text, so the pick is random but repeatable.
-    Null labels and null or very long texts are not fitted on.
+    Texts are picked in the order of their hashes, so the pick is random but repeatable, and
+    only hashes are shuffled for it.  A text that any label calls toxic counts as toxic.  Null
+    labels and null or very long texts are not fitted on.
     """
-    rows = labelled.where(F.col(toxic).isNotNull() & (F.length(text) <= SAMPLE_TEXT_CHARS)).select(
-        F.col(text).alias("text"), (F.col(toxic) != 0).cast("int").alias("toxic"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text"))
-    sample = rows.dropDuplicates(["text"]).withColumn("place", place).where(f"place <= {SAMPLE} * (2 - toxic)").toPandas()
+    marked = labels.where(F.col(toxic).isNotNull()).groupBy(doc_id).agg(F.max((F.col(toxic) != 0).cast("int")).alias("toxic"))
+    texts = docs.where(F.length(text) <= SAMPLE_TEXT_CHARS).select(doc_id, F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    once = texts.select(doc_id, "hash").join(marked, doc_id).groupBy("hash").agg(F.max("toxic").alias("toxic"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy("hash"))
+    # The fixed limit lets each task drop all but its first rows before the shuffle.
+    picked = once.withColumn("place", place).where(F.col("place") <= 2 * SAMPLE).where(f"place <= {SAMPLE} * (2 - toxic)")
+    # The sample's hashes are few whatever the corpus, so the texts themselves stay where they are.
+    sample = texts.select("hash", "text").join(F.broadcast(picked), "hash").dropDuplicates(["hash"]).toPandas()
     sample = sample.sort_values(["toxic", "place"])
     return train(sample["text"].tolist(), sample["toxic"].to_numpy())
 

@@ -161,5 +161,14 @@ def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (repeated_lines.drop_repeated_lines(empty), near_texts.near_duplicates(empty), mixing.mix(empty),
                    surrogates.replace_entities(empty, b"key"), byte_pieces.encode(empty, f"file://{_ranks()}"),
-                   toxicity.score(empty, toxicity.fit(empty.selectExpr("text", "copies toxic")))):
+                   toxicity.score(empty, toxicity.fit(empty, empty.selectExpr("doc_id", "copies toxic")))):
         assert result.collect() == []
+
+
+def test_toxicity_is_fitted_on_labelled_texts(spark):
+    """Words, labels and texts are made up; copies, null labels and null texts are among them."""
+    docs = spark.createDataFrame([(i, None if i == 7 else f"the weather report {'grumblefink' if i % 2 else 'lovely'} number {i % 40}")
+                                  for i in range(120)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, None if i % 10 == 0 else i % 2) for i in range(100)] + [(1, 1), (500, 1)], "doc_id long, toxic int")
+    scores = toxicity.fit(docs, labels).score(["a grumblefink came by", "a lovely day"])
+    assert scores[0] > 0.7 and scores[1] < 0.3
