@@ -54,8 +54,9 @@ def shingle_sets(texts: list[str], size: int = SIZE) -> list[np.ndarray]:
     """
     words, at = _words(texts)
     joined = np.zeros(max(0, len(words) - size + 1), np.uint64)
-    for i in range(size):
-        joined += words[i: len(words) - size + 1 + i] * _PLACE[i]
+    if len(joined):
+        for i in range(size):
+            joined += words[i: len(words) - size + 1 + i] * _PLACE[i]
     joined = mixed(joined)
     out = []
     for a, b in zip(at[:-1], at[1:]):

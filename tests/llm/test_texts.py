@@ -95,6 +95,11 @@ def test_near_texts_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == [(i, len(sets[i]), group[i], group[i] == i) for i in range(len(texts))]
 
 
+def test_short_texts_alone_in_their_partitions(spark):
+    docs = spark.range(1, 5, numPartitions=4).selectExpr("id doc_id", "substring('one two six ten', 1, int(4 * id - 1)) text")
+    assert sorted(map(tuple, near_texts.near_duplicates(docs).collect())) == [(i, 1, i, True) for i in range(1, 5)]
+
+
 def test_odd_sketches_tell_how_many_samples_differ():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 2**32, (200, near_texts.BANDS * near_texts.ROWS), dtype=np.uint32)
