@@ -45,7 +45,7 @@ _ENTITY = re.compile(rf"""
        | (?P<first>(?i:{"|".join(" ".join(_FIRST_NAMES.values()).split())}))\ (?P<last>{_WORD}))\b
 """, re.VERBOSE)
 #: A text without any of these holds no entity.
-_HINT = re.compile(rf"[@]|\d[ ().-]*\d[ ().-]*\d|password=|\b{_INITIAL}(?i:{'|'.join(_GENDER)})\b")
+_HINT = re.compile(rf"[@]|\d[ ().-]*\d[ ().-]*\d|[0-9a-fA-F]{{32}}|\b[A-Z]{{2}}\d{{2}}\ ?[A-Z0-9]{{4}}|password=|\b{_INITIAL}(?i:{'|'.join(_GENDER)})\b")
 
 _ALPHABETS = [("aeiou", "bcdfghklmnprstvz"), ("аеиоу", "бвгдзклмнпрст"), ("αειου", "βγδκλμνπρστ")]
 

@@ -162,6 +162,16 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert [r.text for r in got] == [*ODD_TEXTS, new] and got[-1].n_replaced == 8
 
 
+def test_no_entity_is_without_a_hint():
+    # All secrets, numbers and names are made up for the test.
+    rng = random.Random(6)
+    texts = ["ab1c" * 8, "ABCDEF" * 7, "XY12 ABCD EFGH IJKL", "password=x", "a@b.c", "1.2.3.4", "+1 23 45", "(12)34-56", "Mr. Smith", "Anna Smith"]
+    texts += ["".join(rng.choice("abcdefabcdef0123456789") for _ in range(rng.choice((32, 40)))) for _ in range(5_000)]
+    for text in texts:
+        assert surrogates._ENTITY.search(text) and surrogates._HINT.search(text), text
+        assert surrogates.entities(text), text
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (repeated_lines.drop_repeated_lines(empty), near_texts.near_duplicates(empty), mixing.mix(empty),
