@@ -22,15 +22,58 @@ from pyspark.sql import functions as F
 
 from fleetcost.llm.shared import stored
 
-_TITLES = {"f": "Mrs Ms Miss Madame Mme Frau Señora Sra Signora Госпожа", "m": "Mr Sir Monsieur Herr Señor Sr Signor Господин"}
-#: First names that are recognised without a title.
+#: Titles by gender, "" where they do not tell it.
+_TITLES = {
+    "f": "Mrs Ms Miss Madam Lady Dame Madame Mme Mademoiselle Mlle Frau Fräulein Señora Señorita Sra Srta Doña Dra Signora Signorina Senhora Госпожа",
+    "m": "Mr Mister Sir Lord Monsieur Herr Señor Sr Don Signor Senhor Господин",
+    "": "Mx Dr Doctor Doktor Docteur Dottore Prof Professor Professeur Profesor Rev Reverend Capt Captain Lt Lieutenant Sgt Sergeant Col Colonel Senator Judge Доктор Профессор"}
+#: First names that are recognised without a title. Names that mostly mean something else, such as Virginia or Austin, are left out.
 _FIRST_NAMES = {
-    "f": "Mary Anna Maria Emma Julia Laura Sarah Linda Susan Karen Claire Sophie Camille Ingrid Petra Carmen Lucía Анна Мария Ольга Елена Татьяна",
-    "m": "John James Robert Michael David Thomas Peter Paul Daniel Mark Pierre Jean Hans Jürgen Klaus Carlos José Miguel Иван Сергей Андрей Дмитрий Алексей"}
-_GENDER = {word.lower(): gender for lists in (_TITLES, _FIRST_NAMES) for gender, words in lists.items() for word in words.split()}
-#: Where a title or first name can begin; most words are ruled out by this alone.
-_INITIAL = f"(?=[{''.join(sorted({w[0].upper() for w in _GENDER}))}])"
-_WORD = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+    "f": """Mary Anna Maria Emma Julia Laura Sarah Linda Susan Karen Claire Sophie Camille Ingrid Petra Carmen Lucía Анна Мария Ольга Елена Татьяна
+        Patricia Jennifer Elizabeth Barbara Jessica Margaret Lisa Nancy Betty Sandra Ashley Emily Kimberly Donna Michelle Carol Amanda Melissa Deborah
+        Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Katherine Catherine Christine Samantha Debra Janet Rachel Carolyn
+        Heather Diane Julie Joyce Kelly Christina Joan Evelyn Judith Hannah Jacqueline Martha Cheryl Megan Ann Anne Jean Alice Sara Janice Kathryn Teresa
+        Gloria Doris Olivia Sophia Isabella Mia Abigail Amelia Charlotte Lauren Theresa Beverly Danielle Marilyn Natalie Diana Brittany Kayla Alexis Lori
+        Jane Helen Ruth Lucy Ellen Fiona Louise Nora Eleanor Caroline Zoe Chloe Priya Fatima Aisha Mei Yuki
+        Ursula Monika Sabine Claudia Birgit Heike Katrin Anja Greta Lena Johanna Hannelore Gisela Renate Marie Nathalie Isabelle Sylvie Monique Françoise
+        Élodie Céline Amélie Margaux María Isabel Ana Pilar Dolores Cristina Marta Elena Beatriz Rocío Sofía Giulia Chiara Francesca Valentina Paola
+        Наталья Светлана Ирина Екатерина Людмила Юлия Анастасия Дарья Галина Надежда""",
+    "m": """John James Robert Michael David Thomas Peter Paul Daniel Mark Pierre Hans Jürgen Klaus Carlos José Miguel Иван Сергей Андрей Дмитрий Алексей
+        William Richard Joseph Charles Christopher Matthew Anthony Steven Andrew Kenneth Joshua Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan
+        Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Frank Patrick Raymond Jack Dennis Jerry Tyler
+        Aaron Adam Nathan Henry Douglas Zachary Kyle Noah Ethan Jeremy Walter Christian Keith Roger Terry Sean Gerald Carl Harold Dylan Arthur Lawrence Jesse
+        Bryan Billy Bruce Gabriel Joe Logan Alan Juan Albert Willie Elijah Wayne Randy Vincent Mason Roy Ralph Bobby Russell Philip Eugene Simon Oliver
+        Harry Oscar Leo Liam Lucas Martin Luke Ian Neil Graham Hugh Tom Tim Jim Mike Steve Dave Bob Ben Sam Dan Greg Mohammed Muhammad Ahmed Ali Omar Raj Wei Hiroshi
+        Wolfgang Günter Werner Helmut Jörg Stefan Andreas Matthias Uwe Bernd Dieter Heinz Karl Friedrich Johannes Lukas Felix Jacques François Philippe Michel
+        Alain Nicolas Laurent Olivier Julien Antoine Étienne Luis Javier Antonio Manuel Francisco Pedro Pablo Alejandro Diego Fernando Jorge Rafael Marco Giuseppe
+        Giovanni Luca Matteo Alessandro Francesco Александр Владимир Михаил Николай Павел Юрий Виктор Игорь Олег Борис"""}
+_TITLE_GENDER, _GENDER = ({word.lower(): gender for gender, words in lists.items() for word in words.split()} for lists in (_TITLES, _FIRST_NAMES))
+#: Words that can follow a title or first name without being a name; other mentions of them stay.
+_NOT_CARRIED = set("""president chairman chairwoman speaker minister chancellor secretary director präsident präsidentin minister ministerin président présidente ministre presidente
+    the an and or but if in on at to of by for from with as is was has had will would can not no he she it we they you his her its their our my your this that these those
+    there then when where who what why how so all also after before der die das ein eine und oder er sie es wir ich ist war im am le la les un une et il elle je est
+    el los las una que su lo si en de du и в на он она они это не но""".split())
+
+
+def _one_of(words: set[str]) -> str:
+    """A pattern for any of ``words`` that branches letter by letter."""
+    tails: dict[str, set[str]] = {}
+    for word in words:
+        tails.setdefault(word[:1], set()).add(word[1:])
+    return "(?:" + "|".join(c + (_one_of(tails[c]) if c else "") for c in sorted(tails, reverse=True)) + ")"
+
+
+def _capitalised(words: dict[str, str]) -> str:
+    # Most words are ruled out by their initial alone.
+    return f"(?=[{''.join(sorted({w[0].upper() for w in words}))}])(?i:{_one_of(set(words))})"
+
+
+_TITLE, _FIRST = _capitalised(_TITLE_GENDER), _capitalised(_GENDER)
+#: A capitalised word without the 's of a genitive.
+_NAME = rf"[{''.join(c for c in map(chr, range(0x2000)) if c.isupper())}][^\W\d_]*(?:[-'’](?![sS]\b)[^\W\d_]+)*\b"
+#: Initials and particles before a name; they stay.
+_BEFORE = r"(?:[^\W\d_]\.\ ?)*(?:(?:van|von|der|den|de|la|del|di|da|dos|du|bin|al)\ )*"
+_NAME_WORD = re.compile(rf"(?<![^\W\d_]){_NAME}(?!(?<=\b[^\W\d_])\.)")
 
 _ENTITY = re.compile(rf"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
@@ -41,11 +84,11 @@ _ENTITY = re.compile(rf"""
   | (?P<phone>(?:\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?|\(\d{{2,4}}\)[ .-]?)\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}(?!\d)
              | (?<!\d)\d{{3}}[.-]\d{{3}}[.-]\d{{4}}(?!\d))
   | (?P<ssn>(?<!\d)\d{{3}}-\d{{2}}-\d{{4}}(?!\d))
-  | \b{_INITIAL}(?:(?P<title>(?i:{"|".join(" ".join(_TITLES.values()).split())}))\.?\ (?P<one>{_WORD})(?:\ (?P<two>{_WORD}))?
-       | (?P<first>(?i:{"|".join(" ".join(_FIRST_NAMES.values()).split())}))\ (?P<last>{_WORD}))\b
+  | \b(?:(?P<title>{_TITLE})\b\.?\ (?:{_TITLE}\b\.?\ )*)?(?P<name>{_BEFORE}(?:{_FIRST}\b\ {_BEFORE})+{_NAME}
+       | (?(title){_BEFORE}{_NAME}(?:\ {_BEFORE}{_NAME})?|(?!)))
 """, re.VERBOSE)
 #: A text without any of these holds no entity.
-_HINT = re.compile(rf"[@]|\d[ ().-]*\d[ ().-]*\d|[0-9a-fA-F]{{32}}|\b[A-Z]{{2}}\d{{2}}\ ?[A-Z0-9]{{4}}|password=|\b{_INITIAL}(?i:{'|'.join(_GENDER)})\b")
+_HINT = re.compile(rf"[@]|\d[ ().-]*\d[ ().-]*\d|[0-9a-fA-F]{{32}}|\b[A-Z]{{2}}\d{{2}}\ ?[A-Z0-9]{{4}}|password=|\b(?:{_TITLE}|{_FIRST})\b")
 
 _ALPHABETS = [("aeiou", "bcdfghklmnprstvz"), ("аеиоу", "бвгдзклмнпрст"), ("αειου", "βγδκλμνπρστ")]
 
@@ -58,20 +101,39 @@ def entities(text: str) -> list[Entity]:
     if not _HINT.search(text):
         return found
     for m in _ENTITY.finditer(text):
-        if known := m["title"] or m["first"]:
-            if not known[0].isupper():
-                continue
-            gender = _GENDER[known.lower()]
-            given, surname = ("one", "two") if m["title"] and m["two"] and m["two"][0].isupper() else (
-                (None, "one") if m["title"] else ("first", "last"))
-            for group, kind in ((given, f"given name {gender}"), (surname, f"surname {gender}")):
-                if group and m[group][0].isupper():
-                    found.append((*m.span(group), kind, m[group].lower()))
+        if m["name"]:
+            words = list(_NAME_WORD.finditer(text, *m.span("name")))
+            by_title = _TITLE_GENDER[m["title"].lower()] if m["title"] else ""
+            # Where nothing tells the gender, the name gets a masculine form.
+            gender = by_title or _GENDER.get(words[0][0].lower(), "m")
+            for word in words:
+                kind = f"surname {gender}" if word is words[-1] else f"given name {_GENDER.get(word[0].lower(), gender)}"
+                found.append((*word.span(), kind, word[0].lower()))
         else:
             plain = m[0].lower() if m.lastgroup in ("email", "secret") else m[0] if m.lastgroup == "ip" else re.sub(r"[\W_]", "", m[0])
             # A phone number is the same with and without its country code.
             found.append((*m.span(), m.lastgroup, plain[-10:] if m.lastgroup == "phone" else plain))
-    return found
+    return _with_other_mentions(text, found)
+
+
+def _with_other_mentions(text: str, found: list[Entity]) -> list[Entity]:
+    """``found`` and all other capitalised mentions of its names, which would give the names away."""
+    kinds: dict[str, str] = {}
+    for _, _, kind, entity in found:
+        if "name" in kind and len(entity) > 1 and entity not in _NOT_CARRIED:
+            kinds.setdefault(entity, kind)
+    if not kinds:
+        return found
+    mention = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(map(re.escape, sorted(kinds, key=len, reverse=True)))})(?![^\W\d_])", re.IGNORECASE)
+    out, at = [], 0
+    for entity in [*found, None]:
+        for m in mention.finditer(text, at, entity[0] if entity else len(text)):
+            if m[0][0].isupper() and m[0].lower() in kinds:
+                out.append((*m.span(), kinds[m[0].lower()], m[0].lower()))
+        if entity:
+            out.append(entity)
+            at = entity[1]
+    return out
 
 
 def _numbers(key: bytes, *parts: object) -> Iterator[int]:

@@ -162,6 +162,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert [r.text for r in got] == [*ODD_TEXTS, new] and got[-1].n_replaced == 8
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Smith left. Mr. Smith came. SMITH'S dog saw Smith", "Smith Smith SMITH Smith"),
+    ("Dr. Emily Clark wrote. Clark and Emily, by a clark", "Emily Clark Clark Emily"),
+    ("Kevin Brown met John F. Kennedy and Carlos de Silva", "Kevin Brown John Kennedy Carlos Silva"),
+    ("Mr. and Mrs. Miller, Herr Dr. Hans Meyer", "Miller Hans Meyer"),
+    ("Mr. President, the President of Smithland", "President"),
+])
+def test_names_are_found_wherever_they_are_mentioned(text, names):
+    # All names are made up for the test.
+    assert [text[a:b] for a, b, *_ in surrogates.entities(text)] == names.split()
+
+
 def test_no_entity_is_without_a_hint():
     # All secrets, numbers and names are made up for the test.
     rng = random.Random(6)
