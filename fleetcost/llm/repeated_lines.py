@@ -1,102 +1,130 @@
-"""Remove passages of whole lines that an earlier document, or an earlier place, already has.
-
-A *run* is a sequence of neighbouring non-blank lines.  A run of at least ``min_words``
-words that occurs at an earlier place (a smaller document, or higher up in the same one)
-is deleted.  Places are found by winnowing:
-
-1. Every line is hashed.  For each line the shortest run of ``min_words`` words that
-   begins there is a window, and so is the shortest one that ends there.  The smallest
-   line hash of a window is its fingerprint.  Every repeated run holds a whole window,
-   so the two places are guaranteed to share a fingerprint.
-2. Fingerprints found at one place only are dropped; that leaves little of a mostly
-   unique corpus.
-3. The remaining windows are joined with the first position of the same lines.
-4. Windows that begin at each line of a repeated run extend the match downwards, those
-   that end there extend it upwards; together they cover exactly the run.
-
-Everything is a DataFrame expression.  Rows of one fingerprint or window are only counted
-and joined, never gathered, so a passage that a third of all documents share is an
-ordinary aggregate.
+"""Remove passages that an earlier document, or an earlier place, already has.
+
+A passage of at least ``min_words`` words that occurs at an earlier place (a smaller document,
+or further up in the same one) is deleted, wherever in its lines it begins and ends.
+Places are found in these steps:
+
+1. Every word is hashed, and each place gets the hash of the few words from there on.
+2. A longer stretch is an *anchor* if the smallest of these hashes in it is its first or its
+   last.  That depends on its own words alone, and every ``min_words`` words hold an anchor,
+   so two places of a passage are guaranteed to share one.
+3. Anchors found at one place only are dropped; that leaves little of a mostly unique corpus.
+4. All runs of ``min_words`` words around the remaining anchors are compared with the first
+   place of the same words.  Together, those that come later cover exactly the passage.
+
+Everything is a DataFrame expression.  Rows of one anchor or run are only counted and joined,
+never gathered, so a passage that a third of all documents share is an ordinary aggregate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.llm.shared import stored
 
 MIN_WORDS = 50
+_SPACE = " \t\n\r\f\v"
 
 
-def _lines(text: Column) -> Column:
-    """Non-blank lines of a text: position, hash and number of words."""
-    every = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(F.rtrim(line)).alias("h"), F.regexp_count(line, F.lit(r"\S+")).alias("n")))
-    return F.filter(every, lambda x: x["n"] > 0)
+def _over(df: DataFrame, column: str, length: int, joined: Callable[[Column, Column], Column]) -> DataFrame:
+    """``df`` with each element of an array ``joined`` with those after it, ``length`` in all.
 
+    The length doubles with each step.  Elements near the end have fewer after them.
+    """
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        df = df.withColumn(column, F.transform(column, lambda x, i: joined(x, F.get(F.col(column), i + F.lit(step)))))
+        done += step
+    return df
 
-def _windows(lines: str, min_words: int) -> Column:
-    """For each line of column ``lines`` the shortest run from it on that has ``min_words`` words.
 
-    Lines near the end have none. No window has more than ``min_words`` lines.
-    """
-    def grown(x: Column, i: Column) -> Column:
-        start = F.struct(F.lit(0).alias("n"), x["at"].alias("start"), x["at"].alias("end"), F.lit(42).cast("long").alias("run"),
-                         F.struct(x["h"].alias("h"), x["at"].alias("at")).alias("low"))
-        return F.aggregate(F.slice(lines, i + 1, min_words), start, lambda run, y: F.when(run["n"] >= min_words, run).otherwise(
-            F.struct((run["n"] + y["n"]).alias("n"), run["start"].alias("start"), y["at"].alias("end"),
-                     F.xxhash64(run["run"], y["h"]).alias("run"),
-                     F.least(run["low"], F.struct(y["h"].alias("h"), y["at"].alias("at"))).alias("low"))))
+def _key(doc: Column) -> Column:
+    """A hash that names a document and is never null, so that null ids and texts can be joined."""
+    return F.xxhash64(F.lit("doc"), doc["id"], doc["hash"])
 
-    return F.filter(F.transform(lines, grown), lambda run: run["n"] >= min_words)
+
+def _words(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with the hashes of all words as ``words``.  Nothing before the first or after the last word equals nothing elsewhere."""
+    return docs.withColumn("words", F.transform(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: F.when(
+        w == "", F.col("key")).otherwise(F.xxhash64(w)))).drop(text)
 
 
 def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """The windows of ``docs`` whose lines occur at an earlier place.
+    """The runs of ``min_words`` words of ``docs`` that occur at an earlier place.
 
     Returns ``doc``, a struct of the id and the text's hash that names the document, and
-    the positions ``first`` and ``last`` of the window's lines.
+    the place ``first`` of the run's first word.
     """
-    doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")).alias("doc")
-    lines = docs.select(doc, _lines(F.col(text)).alias("down")).withColumn("up", F.reverse("down"))
-    windows = stored(lines.select("doc", F.explode(F.concat(
-        F.transform(_windows("down", min_words), lambda w: F.struct(F.lit(False).alias("upwards"), w.alias("w"))),
-        F.transform(_windows("up", min_words), lambda w: F.struct(F.lit(True).alias("upwards"), w.alias("w"))))).alias("x"))
-        .select("doc", "x.upwards", F.least("x.w.start", "x.w.end").alias("first"), F.greatest("x.w.start", "x.w.end").alias("last"),
-                "x.w.run", F.col("x.w.low.h").alias("fingerprint"), F.col("x.w.low.at").alias("fingerprint_at")), "line-windows")
-
-    place = F.struct("doc", "fingerprint_at")
-    shared = (windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-              .where("a < b").select("fingerprint"))
-    candidates = windows.join(shared, "fingerprint", "left_semi")
+    few = max(1, min_words // 6)
+    stretch = (min_words + 1 + few) // 2
+    last = stretch - few
+    doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    texts = docs.select(doc.alias("doc"), _key(doc).alias("key"), F.col(text).alias("text"))
+
+    hashed = _over(_words(texts, "text").where(F.size("words") >= min_words), "words", few, F.xxhash64)
+    hashed = _over(hashed.withColumn("low", F.col("words")), "low", last + 1, F.least)
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - min(stretch, min_words)), lambda i: (
+        F.get("low", i) == F.get("words", i)) | (F.get("low", i) == F.get("words", i + last)))
+    anchors = stored(hashed.select("doc", "key", F.explode(F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(
+        *[F.get("words", i + min(j, last)) for j in range(0, last + few, few)]).alias("anchor")))).alias("x"))
+        .select("doc", "key", "x.at", "x.anchor"), "anchors")
+    place = F.struct("doc", "at")
+    shared = anchors.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("anchor")
+    near = stored(anchors.join(shared, "anchor", "left_semi").groupBy("key").agg(F.array_sort(F.collect_set("at")).alias("near")), "shared-anchors")
+
+    runs = _words(texts.join(near, "key"), "text").withColumn("n", F.size("words"))
+    runs = _over(runs, "words", min_words, F.xxhash64)
+
+    def around(at: Column, i: Column) -> Column:
+        # What the anchor before has already brought is left out.
+        begin = F.greatest(at - F.lit(min_words - stretch), F.lit(0), F.get("near", i - 1) + 1)
+        end = F.least(at, F.col("n") - min_words)
+        return F.when(begin <= end, F.sequence(begin, end)).otherwise(F.array().cast("array<int>"))
+
+    runs = stored(runs.select("doc", "words", F.explode(F.flatten(F.transform("near", around))).alias("first"))
+                  .select("doc", "first", F.get("words", F.col("first")).alias("run")), "runs")
     here = F.struct("doc", "first")
-    firsts = (candidates.groupBy("upwards", "run").agg(F.min(here).alias("a"), F.max(here).alias("b"))
-              .where("a < b").select("upwards", "run", "a"))
-    return (candidates.join(firsts, ["upwards", "run"]).where(here > F.col("a"))
-            .select("doc", "first", "last"))
+    firsts = runs.groupBy("run").agg(F.min(here).alias("a"), F.max(here).alias("b")).where("a < b").select("run", "a")
+    return runs.join(firsts, "run").where(here > F.col("a")).select("doc", "first")
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later repeated runs cut out of ``text``; the first place keeps its lines.
+    """``docs`` with later repeated passages cut out of ``text``; the first place keeps its words.
 
-    Columns and their order stay; ``n_lines_removed`` is added, or replaced.  Lines match up to white
-    space at their ends.  A null text stays null, a document that repeats another one
-    whole is left with an empty text, and texts under ``min_words`` words stay as they
-    are.  Rows that repeat both id and text are one document and are treated alike.
+    Columns and their order stay; ``n_lines_removed``, the number of lines and parts of lines
+    that were cut, is added, or replaced.  Passages match up to white space.  A null text stays
+    null, a document that repeats another one whole is left with an empty text, and texts under
+    ``min_words`` words stay as they are.  Rows that repeat both id and text are one document
+    and are treated alike.
     """
-    docs = docs.drop("n_lines_removed", "_doc", "_cut")
+    docs = docs.drop("n_lines_removed", "_doc", "_first", "_cut", "_pieces", "_kept")
     doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
-    spans = repeated_runs(docs, doc_id, text, min_words).groupBy("doc").agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("cut"))
-    # Null ids and texts must find their spans, so both sides join on a hash, which is never null.
-    key = lambda c: F.xxhash64(F.lit("doc"), c["id"], c["hash"])
-    spans = spans.select(key(F.col("doc")).alias("_doc"), F.array_sort("cut").alias("_cut"))
-    joined = docs.withColumn("_doc", key(doc)).join(spans, "_doc", "left")
-    lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("_cut", i))
-    return joined.select(
-        *[F.when(F.col("_cut").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text
-          else F.col(c) for c in docs.columns],
-        F.coalesce(F.size("_cut"), F.lit(0)).alias("n_lines_removed"))
+    found = repeated_runs(docs, doc_id, text, min_words).groupBy(_key(F.col("doc")).alias("_doc")).agg(
+        F.array_sort(F.collect_set("first")).alias("_first"))
+    # Runs overlap; each adds the words up to the next one.
+    cut = found.select("_doc", F.flatten(F.transform("_first", lambda x, i: F.sequence(
+        x, F.least(x + min_words, F.get("_first", i + 1)) - 1))).alias("_cut"))
+    joined = docs.withColumn("_doc", _key(doc)).join(cut, "_doc", "left")
+    # Each piece is a word and the white space after it.
+    pieces = joined.withColumn("_pieces", F.when(F.col("_cut").isNotNull(), F.split(text, r"(?<=\s)(?=\S)")))
+    pieces = pieces.withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), "_cut"))
+    ends_line = lambda i: F.contains(F.get("_pieces", i), F.lit("\n"))
+
+    def written(at: Column, i: Column) -> Column:
+        # Where a cut ends with its line, what is left of the line before stays a line.
+        before = F.get("_kept", i - 1)
+        joins = (before < at - 1) & ends_line(at - 1) & ~ends_line(before)
+        return F.concat(F.when(joins, F.lit("\n")).otherwise(F.lit("")), F.get("_pieces", at))
+
+    left = F.array_join(F.transform("_kept", written), "")
+    to_the_end = F.element_at("_cut", -1) == F.size("_pieces") - 1
+    left = F.when(to_the_end, F.rtrim(left, F.lit(_SPACE))).otherwise(left)
+    parts = F.filter("_cut", lambda at, i: ends_line(at) | ~F.get("_cut", i + 1).eqNullSafe(at + 1))
+    return pieces.select(
+        *[F.when(F.col("_cut").isNull(), F.col(text)).otherwise(left).alias(text) if c == text else F.col(c) for c in docs.columns],
+        F.when(F.col("_cut").isNull(), F.lit(0)).otherwise(F.size(parts)).alias("n_lines_removed"))

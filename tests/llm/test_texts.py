@@ -71,6 +71,30 @@ def test_repeated_lines_equal_brute_force(spark):
         assert (got[d].n_lines_removed > 0) == bool(found[d])
 
 
+def test_repeated_passages_inside_lines_are_cut(spark):
+    rng = random.Random(8)
+    shared = [f"word{rng.randrange(30)}" for _ in range(400)]
+    texts = []
+    for i in range(80):
+        a, n = rng.randrange(300), rng.choice((40, 49, 50, 51, 60, 90))
+        words = [f"own{i}-{j}" for j in range(rng.randrange(20))] + shared[a: a + n] + [f"end{i}-{j}" for j in range(rng.randrange(20))]
+        texts.append("".join(w + rng.choice("      \n") for w in words).strip())
+    seen, want = set(), []
+    for t in texts:
+        words, cut = t.split(), set()
+        for a in range(len(words) - 49):
+            run = tuple(words[a: a + 50])
+            cut |= set(range(a, a + 50)) if run in seen else set()
+            seen.add(run)
+        want.append([w for i, w in enumerate(words) if i not in cut])
+    got = repeated_lines.drop_repeated_lines(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text.split() for r in got] == want
+    assert [r.n_lines_removed > 0 for r in got] == [w != t.split() for w, t in zip(want, texts)]
+    passage = " ".join(shared[:50])
+    got = repeated_lines.drop_repeated_lines(_docs(spark, [passage, f"a {passage}\nb", f"c\n{passage}\nd", f"e\n{passage}"])).orderBy("doc_id")
+    assert [r.text for r in got.collect()] == [passage, "a \nb", "c\nd", "e"]
+
+
 def test_near_texts_equal_brute_force(spark):
     rng = random.Random(5)
     texts = list(ODD_TEXTS)
