@@ -141,8 +141,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Texts are linked when the Jaccard similarity of their shingle sets, to a hundredth, is at least
     ``similarity``.  ``component_id`` is the smallest id that a chain of links reaches;
     ``kept`` marks the document that has that id.  A text without words, or null, has no
-    shingles and is linked with nothing.  Rows may repeat, and ids may repeat or be null.
+    shingles and is linked with nothing.  Rows may repeat, and ids may repeat or be null; of
+    different texts with that id one is kept.
     """
+    return _grouped(docs, doc_id, text, similarity).drop("row").withColumnRenamed("id", doc_id)
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.85) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, and one of rows that repeat both id and text."""
+    found = stored(_grouped(docs, doc_id, text, similarity).select(F.col("row").alias("_row"), "kept"), "near-duplicates")
+    kept = docs.withColumn("_row", _row(doc_id, text)).join(found.where("not kept").select("_row").distinct(), "_row", "left_anti")
+    repeated = stored(found.where("kept").groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_row", "left_semi").dropDuplicates([doc_id, text])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
+    """The result of ``near_duplicates`` with ``id`` for the id, and ``row``, which names id and text together."""
     texts = docs.select(_row(doc_id, text).alias("row"), F.col(text).alias("text"))
     sketched = stored(_sketched(docs, doc_id, text), "sketches")
     classes = stored(sketched.where("n_shingles > 0").groupBy("class").agg(
@@ -174,7 +191,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     roots = components(links.union(more)).toDF("class", "root")
 
     grouped = sketched.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    lowest = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("component"))
-    return (grouped.join(lowest, "root", "left").withColumn("component", F.coalesce("component", "id"))
-            .select(F.col("id").alias(doc_id), "n_shingles", F.col("component").alias("component_id"),
-                    F.col("id").eqNullSafe(F.col("component")).alias("kept")))
+    place = F.struct(F.isnull("id").alias("unnamed"), "id", "row")
+    lowest = grouped.where("root is not null").groupBy("root").agg(F.min(place).alias("lowest"))
+    return (grouped.join(lowest, "root", "left").withColumn("lowest", F.coalesce("lowest", place))
+            .select("id", "row", "n_shingles", F.col("lowest.id").alias("component_id"), (F.col("row") == F.col("lowest.row")).alias("kept")))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from fleetcost.llm import byte_pieces, language, mixing, near_texts, repeated_lines, surrogates, toxicity
 from fleetcost.llm.shingles import shingle_sets
 
@@ -119,6 +120,16 @@ def test_near_texts_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == [(i, len(sets[i]), group[i], group[i] == i) for i in range(len(texts))]
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    rng = random.Random(9)
+    a, b, c, d = (_prose(rng, 120) for _ in range(4))
+    rows = [(1, a), (1, a), (3, b), (5, b + " more"), (5, c), (7, d), (7, d + " more"), (8, None), (8, None), (None, "x y"), (None, "x y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(got) == 6 and {(1, a), (3, b), (5, c), (8, None), (None, "x y")} < set(got)
+    assert {(7, d), (7, d + " more")} & set(got)
+
+
 def test_short_texts_alone_in_their_partitions(spark):
     docs = spark.range(1, 5, numPartitions=4).selectExpr("id doc_id", "substring('one two six ten', 1, int(4 * id - 1)) text")
     assert sorted(map(tuple, near_texts.near_duplicates(docs).collect())) == [(i, 1, i, True) for i in range(1, 5)]
