@@ -85,8 +85,8 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
         end = F.least(at, F.col("n") - min_words)
         return F.when(begin <= end, F.sequence(begin, end)).otherwise(F.array().cast("array<int>"))
 
-    runs = stored(runs.select("doc", "words", F.explode(F.flatten(F.transform("near", around))).alias("first"))
-                  .select("doc", "first", F.get("words", F.col("first")).alias("run")), "runs")
+    runs = stored(runs.select("doc", F.explode(F.transform(F.flatten(F.transform("near", around)), lambda i: F.struct(
+        i.alias("first"), F.get("words", i).alias("run")))).alias("x")).select("doc", "x.first", "x.run"), "runs")
     here = F.struct("doc", "first")
     firsts = runs.groupBy("run").agg(F.min(here).alias("a"), F.max(here).alias("b")).where("a < b").select("run", "a")
     return runs.join(firsts, "run").where(here > F.col("a")).select("doc", "first")
