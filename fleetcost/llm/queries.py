@@ -6,6 +6,7 @@ Each takes the session and the folder and returns its whole result.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,15 @@ from fleetcost.llm import (
     mixing,
     near_texts,
     near_vectors,
+    periodic_runs,
+    quality_rules,
     repeated_lines,
     surrogates,
+    token_alignment,
     toxicity,
     vector_search,
 )
+from fleetcost.llm.shared import stored
 
 TOXIC_FROM = 0.3
 
@@ -113,3 +118,33 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = _table(spark, sf_dir, "embeddings")
     return vector_search.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, and digests of all its runs and of its words without their repetition."""
+    found = periodic_runs.find(docs.select("doc_id", "text")).withColumn("best", F.get("runs", F.col("strongest")))
+    milli = 1000 * F.col("best.length")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        ((milli - milli % F.col("best.period")) / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary correspond in every document."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    aligned = stored(token_alignment.align(
+        _table(spark, sf_dir, "documents"), (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+        (folder / "piece_bpe_32k.model").read_bytes()).withColumn("groups_sha256", F.when(
+            F.col("n_groups") > 0, F.sha2(F.col("token_groups").cast("binary"), 256)).otherwise("")).drop("token_groups"), "aligned-tokens")
+    return token_alignment.link_strength(aligned, kept=["n_a", "n_b", "n_groups", "groups_sha256"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents are worth keeping by the weighed votes of quality rules, and the counts behind them."""
+    measured = stored(quality_rules.measure(_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text"), "text-measures")
+    return quality_rules.judge(measured).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
