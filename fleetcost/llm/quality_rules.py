@@ -12,12 +12,10 @@ expressions that Spark evaluates itself.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.llm.shared import stored
+from fleetcost.llm.shared import let, stored
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -32,22 +30,17 @@ GOOD_SHARE, RIGHT = 0.9, {"good": 0.98, "bad": 0.3}
 PRIOR_WEIGHT = 0.01
 
 #: Rules by name: a measure, up to where it speaks for a text, and from where on against it.
-RULES: dict[str, tuple[Column, float, float]] = {
-    "symbols": (F.col("n_symbols") / F.col("n_words"), 0.02, 0.10),
-    "marks": (F.col("n_marks") / F.col("word_chars"), 0.10, 0.20),
-    "capitals": (F.col("n_capitals") / F.col("n_letters"), 0.15, 0.40),
-    "repeated words": (F.col("n_repeat_words") / F.col("n_words"), 0.10, 0.30),
-    "repeated lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.05, 0.30),
-    "long words": (F.col("word_chars") / F.col("n_words"), 9.0, 14.0),
-    "short words": (F.col("n_words") / F.col("word_chars"), 1 / 3.5, 1 / 2.5),
+RULES: dict[str, tuple[str, float, float]] = {
+    "symbols": ("try_divide(n_symbols, n_words)", 0.02, 0.10),
+    "marks": ("try_divide(n_marks, word_chars)", 0.10, 0.20),
+    "capitals": ("try_divide(n_capitals, n_letters)", 0.15, 0.40),
+    "repeated words": ("try_divide(n_repeat_words, n_words)", 0.10, 0.30),
+    "repeated lines": ("try_divide(n_dup_lines, n_lines)", 0.05, 0.30),
+    "long words": ("try_divide(word_chars, n_words)", 9.0, 14.0),
+    "short words": ("try_divide(n_words, word_chars)", 1 / 3.5, 1 / 2.5),
 }
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words lie in windows of words that occur more than once."""
     def windows(hashes: Column) -> Column:
@@ -63,7 +56,7 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(places, start, lambda acc, at: F.struct(
             (acc["n"] + at + WINDOW - F.greatest(at, acc["end"])).alias("n"), (at + WINDOW).alias("end")))["n"]
 
-    counted = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _let(windows(h), lambda found: covered(repeated(found))))
+    counted = let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: let(windows(h), lambda found: covered(repeated(found))))
     return F.when(F.size(words) >= WINDOW, counted).otherwise(0)
 
 
@@ -86,8 +79,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_letters": F.length(whole) - without_class(r"\p{L}+"),
         "n_capitals": F.length(whole) - without_class(r"\p{Lu}+"),
     }
-    by_line = _let(lines, lambda ls: F.struct(F.size(ls).alias("n_lines"), (F.size(ls) - F.size(F.array_distinct(ls))).alias("n_dup_lines")))
-    by_word = _let(words, lambda ws: F.struct(F.size(ws).alias("n_words"), _repeated_words(ws).alias("n_repeat_words")))
+    by_line = let(lines, lambda ls: F.struct(F.size(ls).alias("n_lines"), (F.size(ls) - F.size(F.array_distinct(ls))).alias("n_dup_lines")))
+    by_word = let(words, lambda ws: F.struct(F.size(ws).alias("n_words"), _repeated_words(ws).alias("n_repeat_words")))
     names = [*counts, "n_lines", "n_dup_lines", "n_words", "n_repeat_words"]
     measured = docs.select("*", F.struct(*[c.alias(n) for n, c in counts.items()]).alias("_c"), by_line.alias("_l"), by_word.alias("_w"))
     return measured.select(*[c for c in docs.columns if c not in names], *[F.col(f"{s}.{n}").cast("bigint").alias(n) for s, ns in {
@@ -96,7 +89,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def votes() -> Column:
     """The votes of all rules in order: 1 for a text, -1 against it, 0 if a rule abstains or measures nothing."""
-    return F.array(*[F.when(x <= good, 1).when(x >= bad, -1).otherwise(0) for x, good, bad in RULES.values()])
+    return F.array(*[F.when(F.expr(x) <= good, 1).when(F.expr(x) >= bad, -1).otherwise(0) for x, good, bad in RULES.values()])
 
 
 def _fitted(patterns: Column) -> Column:
@@ -114,15 +107,15 @@ def _fitted(patterns: Column) -> Column:
                     counted = F.aggregate(judged, F.struct(F.lit(0.0).alias("right"), F.lit(0.0).alias("all")), lambda acc, p: F.struct(
                         (acc["right"] + F.when(F.get(p["votes"], rule) == vote, p[side]).otherwise(0.0)).alias("right"),
                         (acc["all"] + F.when(F.get(p["votes"], rule) != 0, p[side]).otherwise(0.0)).alias("all")))
-                    return _let(counted, lambda c: (c["right"] + RIGHT[side] * prior) / (c["all"] + prior))
+                    return let(counted, lambda c: (c["right"] + RIGHT[side] * prior) / (c["all"] + prior))
                 return F.transform(F.sequence(F.lit(0), F.lit(len(RULES) - 1)), of_rule)
 
             return F.struct(((good + GOOD_SHARE * prior) / (total + prior)).alias("share"),
                             accuracy("good", 1).alias("good"), accuracy("bad", -1).alias("bad"))
 
-        judged = F.transform(patterns, lambda p: _let(posterior(p["votes"], model), lambda good: F.struct(
+        judged = F.transform(patterns, lambda p: let(posterior(p["votes"], model), lambda good: F.struct(
             p["votes"].alias("votes"), (p["n"] * good).alias("good"), (p["n"] * (1 - good)).alias("bad"))))
-        return _let(judged, improved)
+        return let(judged, improved)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), start, step)
 

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.llm.shared import stored
+from fleetcost.llm.shared import let, stored
 
 MIN_WORDS = 50
 _SPACE = " \t\n\r\f\v"
@@ -102,7 +102,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     ``min_words`` words stay as they are.  Rows that repeat both id and text are one document
     and are treated alike.
     """
-    docs = docs.drop("n_lines_removed", "_doc", "_first", "_cut", "_pieces", "_kept")
+    docs = docs.drop("n_lines_removed", "_doc", "_first", "_cut", "_left")
     doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
     found = repeated_runs(docs, doc_id, text, min_words).groupBy(_key(F.col("doc")).alias("_doc")).agg(
         F.array_sort(F.collect_set("first")).alias("_first"))
@@ -110,21 +110,25 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     cut = found.select("_doc", F.flatten(F.transform("_first", lambda x, i: F.sequence(
         x, F.least(x + min_words, F.get("_first", i + 1)) - 1))).alias("_cut"))
     joined = docs.withColumn("_doc", _key(doc)).join(cut, "_doc", "left")
+
+    def written(pieces: Column, kept: Column) -> Column:
+        ends_line = lambda i: F.contains(F.get(pieces, i), F.lit("\n"))
+
+        def piece(at: Column, i: Column) -> Column:
+            # Where a cut ends with its line, what is left of the line before stays a line.
+            before = F.get(kept, i - 1)
+            joins = (before < at - 1) & ends_line(at - 1) & ~ends_line(before)
+            return F.concat(F.when(joins, F.lit("\n")).otherwise(F.lit("")), F.get(pieces, at))
+
+        left = F.array_join(F.transform(kept, piece), "")
+        to_the_end = F.element_at("_cut", -1) == F.size(pieces) - 1
+        parts = F.filter("_cut", lambda at, i: ends_line(at) | ~F.get("_cut", i + 1).eqNullSafe(at + 1))
+        return F.struct(F.when(to_the_end, F.rtrim(left, F.lit(_SPACE))).otherwise(left).alias("text"), F.size(parts).alias("n"))
+
     # Each piece is a word and the white space after it.
-    pieces = joined.withColumn("_pieces", F.when(F.col("_cut").isNotNull(), F.split(text, r"(?<=\s)(?=\S)")))
-    pieces = pieces.withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), "_cut"))
-    ends_line = lambda i: F.contains(F.get("_pieces", i), F.lit("\n"))
-
-    def written(at: Column, i: Column) -> Column:
-        # Where a cut ends with its line, what is left of the line before stays a line.
-        before = F.get("_kept", i - 1)
-        joins = (before < at - 1) & ends_line(at - 1) & ~ends_line(before)
-        return F.concat(F.when(joins, F.lit("\n")).otherwise(F.lit("")), F.get("_pieces", at))
-
-    left = F.array_join(F.transform("_kept", written), "")
-    to_the_end = F.element_at("_cut", -1) == F.size("_pieces") - 1
-    left = F.when(to_the_end, F.rtrim(left, F.lit(_SPACE))).otherwise(left)
-    parts = F.filter("_cut", lambda at, i: ends_line(at) | ~F.get("_cut", i + 1).eqNullSafe(at + 1))
-    return pieces.select(
-        *[F.when(F.col("_cut").isNull(), F.col(text)).otherwise(left).alias(text) if c == text else F.col(c) for c in docs.columns],
-        F.when(F.col("_cut").isNull(), F.lit(0)).otherwise(F.size(parts)).alias("n_lines_removed"))
+    cut_down = let(F.split(text, r"(?<=\s)(?=\S)"), lambda pieces: let(
+        F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col("_cut")), lambda kept: written(pieces, kept)))
+    left = joined.withColumn("_left", F.when(F.col("_cut").isNotNull(), cut_down))
+    return left.select(
+        *[F.when(F.col("_cut").isNull(), F.col(text)).otherwise(F.col("_left.text")).alias(text) if c == text else F.col(c) for c in docs.columns],
+        F.coalesce("_left.n", F.lit(0)).alias("n_lines_removed"))
