@@ -39,6 +39,8 @@ PIECE_CHARS = 50_000
 FAN_IN = 16
 #: Characters in stretches of text that a worker remembers before it starts afresh.
 REMEMBERED = 4_000_000
+#: Stretches that are encoded together.
+TOGETHER = 10_000
 _SHIFT = 32
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -128,8 +130,10 @@ class Aligner:
             return
         if self.chars > REMEMBERED:
             self.known, self.chars, fresh = {}, 0, list(wanted)
-        in_a = self.a.encode_batch_fast([f" {s}" for s in fresh], add_special_tokens=False)
-        self.known |= zip(fresh, self._align(fresh, [x.ids for x in in_a], self.b.encode(fresh, num_threads=1)))
+        for i in range(0, len(fresh), TOGETHER):
+            some = fresh[i: i + TOGETHER]
+            in_a = [x.ids for x in self.a.encode_batch_fast([f" {s}" for s in some], add_special_tokens=False)]
+            self.known |= zip(some, self._align(some, in_a, self.b.encode(some, num_threads=1)))
         self.chars += sum(map(len, fresh))
         gc.freeze()  # alignments hold no cycles, so the collector needn't walk them again and again
 
@@ -233,7 +237,7 @@ def align(docs: DataFrame, byte_level_json: str, piece_model: bytes, doc_id: str
         part_no = count((TaskContext.get().partitionId() + 1) << 32)
         for batch in batches:
             done = 0
-            for part in by_size(batch["text"].fillna("").tolist(), 2 * PIECE_CHARS * FAN_IN):
+            for part in by_size(batch["text"].fillna("").tolist(), PIECE_CHARS * FAN_IN):
                 aligner.learn(s for t in part if t for s in _CUT.split(t))
                 found = pd.DataFrame([_row(aligner.finish(aligner.fragment(t))) for t in part])
                 yield found.assign(id=batch["id"].iloc[done: done + len(part)].to_numpy(), block=next(part_no))
