@@ -154,25 +154,27 @@ def _search(texts: list[str]) -> Iterator[tuple[int, list[tuple[int, int, int]],
         yield len(words), found, strongest, b" ".join(kept).decode()
 
 
-def find(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the periodic runs of the whole ``text``.
-
-    Adds, in place of columns of these names: ``n_words``; ``runs``, by start and then period, with
-    the number of their first word (from 0), their length and period in words; ``strongest``, the place
-    in ``runs`` (from 0) of the one with most periods, the first and then the shortest period at a
-    tie, or null; and ``collapsed``, the words joined by single spaces, with each run cut down to
-    its first period.  Words are separated by ASCII white space.  A null or empty text has no words.
-    Each row is treated by itself, so repeated rows and null ids make no difference.
+def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The periodic runs of each row's whole ``text``.
+
+    Returns ``doc_id``; ``n_words``; ``runs``, by start and then period, with the number of their first word
+    (from 0), their length and period in words; ``strongest``, the place in ``runs`` (from 0) of the one with
+    most periods, the first and then the shortest period at a tie, or null; and ``collapsed``, the words
+    joined by single spaces, with each run cut down to its first period.  Words are separated by ASCII
+    white space.  A null or empty text has no words.  Each row is treated by itself, so repeated rows and
+    null ids make no difference; other columns are left out.
     """
 
-    @F.pandas_udf(_FOUND)
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in by_size(batch.fillna("").tolist()):
+            done = 0
+            for part in by_size(batch["text"].fillna("").tolist()):
                 rows = [(n, [dict(zip(("start", "length", "period"), r)) for r in runs], best, kept) for n, runs, best, kept in _search(part)]
-                frame = pd.DataFrame(rows, columns=["n_words", "runs", "strongest", "collapsed"])
-                yield frame.assign(strongest=frame["strongest"].astype("Int32"))
-
-    names = ["n_words", "runs", "strongest", "collapsed"]
-    found = docs.withColumn("_periodic", search(F.col(text)))
-    return found.select(*[c for c in docs.columns if c not in names], *[F.col(f"_periodic.{c}").alias(c) for c in names])
+                found = pd.DataFrame(rows, columns=["n_words", "runs", "strongest", "collapsed"])
+                found["strongest"] = found["strongest"].astype("Int32")
+                yield found.assign(id=batch["id"].iloc[done: done + len(part)].to_numpy())
+                done += len(part)
+
+    kind = docs.schema[doc_id].dataType.simpleString()
+    found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInPandas(search, f"id {kind}, {_FOUND}")
+    return found.withColumnRenamed("id", doc_id)

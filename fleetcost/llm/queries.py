@@ -122,7 +122,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def periodic_run_digests(docs: DataFrame) -> DataFrame:
     """The strongest periodic run of every document, and digests of all its runs and of its words without their repetition."""
-    found = periodic_runs.find(docs.select("doc_id", "text")).withColumn("best", F.get("runs", F.col("strongest")))
+    found = periodic_runs.find(docs).withColumn("best", F.get("runs", F.col("strongest")))
     milli = 1000 * F.col("best.length")
     lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
     return found.select(
