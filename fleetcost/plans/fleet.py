@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.operators import clusters as clusters_ops
 from fleetcost.operators import cost as cost_ops
+from fleetcost.operators import idle as idle_ops
 from fleetcost.operators import jobs as jobs_ops
 from fleetcost.operators import links as links_ops
 from fleetcost.operators import runs as runs_ops
@@ -167,6 +168,12 @@ class Fleet:
     def daily_node_hours(self) -> DataFrame:
         return timeline_ops.daily_node_hours(self.uptime_rows)
 
+    @cached_property
+    def usage_segments(self) -> DataFrame:
+        """Uptime in spans of one size, busy or idle, stored once for the reports that read it twice."""
+        shared_root(self.spark)
+        return idle_ops.usage_segments(self.uptime_rows, self.run_rows, self.end_of_events).checkpoint()
+
     # -- links -------------------------------------------------------------------
     @cached_property
     def bridge(self) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.operators import audit, clusters as clusters_ops, cost, jobs as jobs_ops, links, runs as runs_ops
+from fleetcost.operators import audit, clusters as clusters_ops, cost, idle, jobs as jobs_ops, links, runs as runs_ops
 from fleetcost.operators import timeline as timeline_ops
 from fleetcost.functions.masking import replace_in_order, rules_in_order
 from fleetcost.plans.fleet import Fleet
@@ -241,6 +241,18 @@ def idle_cluster_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline_ops.idle_time(intervals, f.run_rows, f.end_of_events)
 
 
+def autotermination_savings(spark: SparkSession, data_dir: str, waits: Sequence[int] = idle.WAIT_MINUTES) -> DataFrame:
+    """What stopping idle clusters after so many minutes would have saved, per cluster and wait."""
+    f = _fleet(spark, data_dir)
+    return idle.autotermination_savings(f.usage_segments, f.clusters, f.prices, waits)
+
+
+def cluster_cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's cost by its runs beside that of its uptime and of its idle time."""
+    f = _fleet(spark, data_dir)
+    return idle.cost_reconciliation(f.usage_segments, f.run_rows, f.run_costs, f.clusters, f.prices)
+
+
 # -- cost and sizing ------------------------------------------------------------------------
 
 def priced_runs(spark: SparkSession, data_dir: str) -> DataFrame:
