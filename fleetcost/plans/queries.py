@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.operators import audit, clusters as clusters_ops, cost, idle, jobs as jobs_ops, links, runs as runs_ops
+from fleetcost.operators import audit, clusters as clusters_ops, cost, idle, jobs as jobs_ops, links, runs as runs_ops, schedules
 from fleetcost.operators import timeline as timeline_ops
 from fleetcost.functions.masking import replace_in_order, rules_in_order
 from fleetcost.plans.fleet import Fleet
@@ -241,6 +241,12 @@ def idle_cluster_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline_ops.idle_time(intervals, f.run_rows, f.end_of_events)
 
 
+def missed_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each scheduled job did not start when its cron expression fired."""
+    f = _fleet(spark, data_dir)
+    return schedules.missed_runs(f.latest_jobs, f.latest_runs)
+
+
 def autotermination_savings(spark: SparkSession, data_dir: str, waits: Sequence[int] = idle.WAIT_MINUTES) -> DataFrame:
     """What stopping idle clusters after so many minutes would have saved, per cluster and wait."""
     f = _fleet(spark, data_dir)
