@@ -23,6 +23,7 @@ after a failure leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from fleetcost.operators import timeline as timeline_ops
 from fleetcost.plans.fleet import Fleet
 from fleetcost.schemas import CLUSTER_COLUMNS, COST_ANALYSIS_COLUMNS, JOB_COLUMNS, PRICE_COLUMNS, RUN_COLUMNS
 from fleetcost.session import new_store_path
+from fleetcost.sources import landed
 from fleetcost.sources.store import TableStore
 
 RUN_STORE_COLUMNS = [*RUN_COLUMNS, *runs_ops.RUN_LINEAGE]
@@ -325,3 +327,29 @@ def store_run_events(spark: SparkSession, data_dir: str, warehouse: str | None =
     store = _listed_store(spark, fleet, warehouse, "run_events")
     store.load_runs(fleet)
     return store.run_events()
+
+
+#: What identifies an element of each landed source, when it happened, and a detail worth searching for.
+ELEMENT_COLUMNS = {
+    "raw_clusters": ("cluster_id", "start_time", "azure_attributes.availability"),
+    "raw_jobs": ("job_id", "created_time", "settings.schedule.quartz_cron_expression"),
+    "raw_runs": ("run_id", "start_time", "state.state_message"),
+    "raw_cluster_events": ("cluster_id", "timestamp", "details.reason.code"),
+}
+
+
+def ingest_api_pages(spark: SparkSession, pages: dict[str, str], warehouse: str | None = None, batch_id: str = "1") -> DataFrame:
+    """Store landed API responses as raw tables, and list every element of them.
+
+    ``pages`` gives the folder of JSON lines per raw table.  Damaged lines are set aside in
+    ``landed.stored_rejects``.  Returns the element's source, page, id, time and a detail.
+    """
+    store = FleetStore.at(spark, warehouse, "api_pages").store
+    found = []
+    for name, path in pages.items():
+        landed.store_pages(store, name, path, batch_id)
+        key, time, detail = ELEMENT_COLUMNS[name]
+        found.append(landed.stored_pages(store, name).select(
+            F.lit(landed.ENVELOPE_FIELDS[name]).alias("source"), "page_no", F.col(key).cast("string").alias("id"),
+            F.col(time).alias("event_time"), F.col(detail).alias("detail")))
+    return reduce(DataFrame.union, found)

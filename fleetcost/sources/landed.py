@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcost.schemas import PAGE_COLUMNS, RAW_DDL, envelope_ddl
+from fleetcost.sources.store import TableStore
 
 # Array field that holds the elements in each API envelope.
 ENVELOPE_FIELDS = {
@@ -63,6 +64,40 @@ def landing_rejects(spark: SparkSession, path: str, name: str) -> DataFrame:
     return pages.where(F.col("_corrupt_record").isNotNull()).select("_corrupt_record")
 
 
+def store_pages(store: TableStore, name: str, path: str, batch_id: str) -> None:
+    """Store the landed JSON pages below ``path`` as a batch of the raw table ``name``, and damaged lines beside it.
+
+    Each line is parsed once.  Nothing of a damaged line becomes a row, even where its beginning is
+    readable; the line is kept as it is, to be mended and landed again.  A batch that is stored already is left alone.
+    """
+    field = ENVELOPE_FIELDS[name]
+    envelope = f"{envelope_ddl(field, RAW_DDL[name])}, _corrupt_record STRING"
+    parsed = F.from_json("value", envelope, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    lines = store.spark.read.text(path).where(F.trim("value") != "").select("value", parsed.alias("page"))
+    damaged = F.col("page._corrupt_record").isNotNull()
+    found = lines.select(
+        damaged.alias("damaged"), F.when(damaged, F.col("value")).alias("line"), "page.page_no", "page.fetched_at",
+        F.posexplode_outer(F.when(~damaged, F.col(f"page.{field}"))).alias("page_pos", "element")).where("damaged or element is not null")
+    names = [c for c in found.schema["element"].dataType.fieldNames()]
+    store.append_batch(name, batch_id, found.select("damaged", "line", *[f"element.{c}" for c in names], "page_no", "page_pos", "fetched_at"), ("damaged",))
+
+
+def _stored_lines(store: TableStore, name: str) -> DataFrame:
+    paths = [f"{store.path(name)}/batch={b}" for b in store.batches(name)]
+    reader = store.spark.read.schema(f"{RAW_DDL[name]}, line STRING, damaged BOOLEAN")
+    return reader.option("basePath", store.path(name)).parquet(*paths)
+
+
+def stored_pages(store: TableStore, name: str) -> DataFrame:
+    """The raw table ``name``: one row per element of all stored pages."""
+    return _stored_lines(store, name).where("not damaged").drop("line", "damaged", "batch")
+
+
+def stored_rejects(store: TableStore, name: str) -> DataFrame:
+    """The damaged lines of all stored pages, unchanged, as ``line``."""
+    return _stored_lines(store, name).where("damaged").select("line")
+
+
 def latest_snapshot(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``fetched_at``.
 

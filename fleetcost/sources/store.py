@@ -12,6 +12,8 @@ on any Hadoop file system the cluster uses.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,25 @@ _VERSION = re.compile(r"^v=(\d+)$")
 _BATCH = re.compile(r"^batch=(.+)$")
 
 
+#: For each open ``passing_copies`` block, the folders that ``stored_copy`` wrote since it began.
+_COPIES: list[list[str]] = []
+
+
+@contextmanager
+def passing_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that ``stored_copy`` writes inside this block when it ends.
+
+    Results that are used later must have been written to tables by then.
+    """
+    _COPIES.append([])
+    try:
+        yield
+    finally:
+        for path in _COPIES.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored_copy(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
@@ -28,6 +49,8 @@ def stored_copy(df: DataFrame, label: str) -> DataFrame:
     and gives the planner the real size, from which it chooses between a broadcast and a shuffle.
     """
     path = new_store_path(df.sparkSession, label)
+    for made in _COPIES:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -80,6 +103,30 @@ class TableStore:
             return None
         return self.spark.read.parquet(f"{self.path(name)}/v={versions[-1]:06d}")
 
+    # -- lasting tables ----------------------------------------------------------
+    def _slots(self, name: str) -> list[str]:
+        """The complete copies of a lasting table, newest first."""
+        found = [f"{self.path(name)}/{c}" for c in self._children(self.path(name)) if c.startswith("slot=")]
+        written = {slot: self._fs(slot)[0].getFileStatus(self._fs(f"{slot}/_SUCCESS")[1]).getModificationTime() for slot in found if self._complete(slot)}
+        return sorted(written, key=written.get, reverse=True)
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the lasting table ``name`` and return it read back.
+
+        A lasting table has two places, and each write goes to the one that is not current.  So ``df`` may read the
+        table it replaces, readers have until the write after the next one, a failed write leaves the current
+        copy in force, and old copies never pile up.
+        """
+        current = self._slots(name)[:1]
+        target = next(s for s in (f"{self.path(name)}/slot=a", f"{self.path(name)}/slot=b") if s not in current)
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
+
+    def current(self, name: str) -> DataFrame | None:
+        """The lasting table ``name``, or None before its first write."""
+        slots = self._slots(name)
+        return self.spark.read.parquet(slots[0]) if slots else None
+
     # -- append tables ---------------------------------------------------------
     def batches(self, name: str) -> list[str]:
         found = []
@@ -92,7 +139,7 @@ class TableStore:
     def has_batch(self, name: str, batch_id: str) -> bool:
         return self._complete(f"{self.path(name)}/batch={batch_id}")
 
-    def append_batch(self, name: str, batch_id: str, df: DataFrame) -> bool:
+    def append_batch(self, name: str, batch_id: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> bool:
         """Write ``df`` as batch ``batch_id`` unless that batch already committed.
 
         Returns True when the batch was written now.  A batch whose earlier write
@@ -100,7 +147,7 @@ class TableStore:
         """
         if self.has_batch(name, batch_id):
             return False
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch_id}")
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path(name)}/batch={batch_id}")
         return True
 
     def read_batches(self, name: str, schema: str | None = None,
