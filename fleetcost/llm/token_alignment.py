@@ -38,7 +38,7 @@ PIECE_CHARS = 50_000
 #: Fragments that are joined in one task.
 FAN_IN = 16
 #: Characters in stretches of text that a worker remembers before it starts afresh.
-REMEMBERED = 4_000_000
+REMEMBERED = 2_000_000
 #: Stretches that are encoded together.
 TOGETHER = 10_000
 _SHIFT = 32
