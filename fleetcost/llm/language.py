@@ -101,8 +101,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int =
     """Learn centroids from texts with a language; rows without either are left out.
 
     At most ``SAMPLE`` texts a language, picked by a hash, are fitted on.  Only their
-    n-gram counts reach the driver, so long texts do no harm.  Raises ValueError if no
-    row has a text with letters and a language.
+    n-gram counts reach the driver, so long texts do no harm.  If no row has a text with
+    letters and a language, the model knows no language and calls every text ``und``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null").where(
         F.rlike("text", F.lit(r"\p{L}")))
@@ -118,7 +118,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int =
 
     found = sample.select("lang", "h", "text").mapInPandas(vectors, "lang string, h bigint, counts binary").toPandas()
     if found.empty:
-        raise ValueError("no text with a language to learn from")
+        return Model(idf, np.zeros((0, DIMENSIONS), np.float32), np.array([], dtype=object), np.zeros(0))
     centroids, languages, least = [], [], []
     random = np.random.default_rng(seed)
     for name, group in found.sort_values(["lang", "h"]).groupby("lang"):
@@ -139,6 +139,8 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     A null text or one without a letter has language ``und`` and score 0 and is rejected.
     A rejected text still carries the nearest language.
     """
+    if not len(model.languages):
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "lang_rejected": F.lit(True)})
     shared = docs.sparkSession.sparkContext.broadcast(model)  # some centroids, whatever the corpus
 
     @F.pandas_udf("lang string, score double, rejected boolean")

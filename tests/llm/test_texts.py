@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 import tiktoken
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fleetcost.llm import byte_pieces, language, mixing, near_texts, repeated_lines, surrogates, toxicity
 from fleetcost.llm.shingles import shingle_sets
@@ -234,3 +236,24 @@ def test_toxicity_is_fitted_on_labelled_texts(spark):
     labels = spark.createDataFrame([(i, None if i % 10 == 0 else i % 2) for i in range(100)] + [(1, 1), (500, 1)], "doc_id long, toxic int")
     scores = toxicity.fit(docs, labels).score(["a grumblefink came by", "a lovely day"])
     assert scores[0] > 0.7 and scores[1] < 0.3
+
+
+def test_without_labels_no_language_is_known(spark):
+    docs = _docs(spark, ["some text", None])
+    for learned_from in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
+        model = language.fit(learned_from)
+        assert {(r.lang_pred, r.score) for r in language.identify(docs, model).collect()} == {("und", 0.0)}
+    assert language.identify(docs.limit(0), model).collect() == []
+
+
+def test_pipeline_stages_on_odd_documents(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [None, "", "  ", "same words twice", "same words twice", f"{own('a', 25_000)}\n{passage}\n{own('b', 25_000)}", f"{own('c', 70)}\n{passage}"]
+    docs = _docs(spark, texts).withColumn("n_chars", F.length("text"))
+    cut = {r.doc_id: r for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert {i: r.text for i, r in cut.items()} == dict(enumerate([*texts[:6], own("c", 70)]))
+    assert cut[6].n_chars == len(own("c", 70)) and cut[6].copies == 7
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.mix_sources, corpus_pipeline.tokenize):
+        assert stage(spark, docs.limit(0), "").collect() == []
+    assert {r.doc_id for r in corpus_pipeline.tokenize(spark, docs, "").where("n_tokens = 0").collect()} == {0, 1}
