@@ -90,20 +90,22 @@ def ordered_scan(
         locals_.append(F.lead(f"_v_{out}").over(w).alias(f"_l_{out}"))
     local = local.select("*", *locals_)
 
+    # Built from the plain rows, so each task shrinks its rows before the shuffle and nothing is sorted twice.
+    place = F.struct(*order)
     aggs = [F.count(F.lit(1)).alias("_n")]
     for out, _ in sums:
         aggs.append(F.sum(f"_v_{out}").alias(f"_s_{out}"))
     for out, _ in [*lasts, *last_befores]:
         v = F.col(f"_v_{out}")
-        aggs.append(F.max_by(v, F.when(v.isNotNull(), F.col("_rn"))).alias(f"_s_{out}"))
+        aggs.append(F.max_by(v, F.when(v.isNotNull(), place)).alias(f"_s_{out}"))
     for out, _ in first_befores:
         v = F.col(f"_v_{out}")
-        aggs.append(F.min_by(v, F.when(v.isNotNull(), F.col("_rn"))).alias(f"_s_{out}"))
+        aggs.append(F.min_by(v, F.when(v.isNotNull(), place)).alias(f"_s_{out}"))
     for out, _ in [*maxes, *max_befores]:
         aggs.append(F.max(f"_v_{out}").alias(f"_s_{out}"))
     for out, _ in leads:
-        aggs.append(F.min_by(f"_v_{out}", "_rn").alias(f"_s_{out}"))
-    summary = local.groupBy(*keys, "_b").agg(*aggs)
+        aggs.append(F.min_by(f"_v_{out}", place).alias(f"_s_{out}"))
+    summary = base.groupBy(*keys, "_b").agg(*aggs)
     if key_filter is not None:
         summary = summary.join(key_filter.select(*keys), keys, "left_semi")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetcost.functions.columns import cut_text
 from fleetcost.functions.masking import whole_value_dictionary, reverse_dictionary
 from fleetcost.schemas import CLUSTER_COLUMNS
-from fleetcost.sources.landed import first_per_key
+from fleetcost.sources.landed import first_per_key, latest_where
 
 # spark_version is stored in 50 characters: longer values keep 48 plus '..'.
 VERSION_WIDTH, VERSION_KEEP = 50, 48
@@ -79,9 +79,9 @@ def infer_clusters(latest_runs: DataFrame, listed_ids: DataFrame) -> DataFrame:
     )
 
 
-def lookup_cluster_by_name(latest: DataFrame, name: str) -> DataFrame:
+def lookup_cluster_by_name(raw_clusters: DataFrame, name: str) -> DataFrame:
     """Listed clusters whose name equals ``name`` exactly."""
-    return latest.where(F.col("cluster_name") == F.lit(name)).select(
+    return latest_where(raw_clusters, "cluster_id", F.col("cluster_name") == F.lit(name)).select(
         "cluster_id", "cluster_name", "state", "node_type_id"
     )
 

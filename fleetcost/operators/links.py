@@ -157,7 +157,7 @@ def cluster_job_report(latest_clusters: DataFrame, latest_jobs: DataFrame, bridg
     kind = (
         F.when(F.col("_listed").isNull(), F.lit(None).cast("string"))
         .when(F.col("_tagged"), F.lit("Job"))
-        .when((F.col("_class") == "pinned") & F.col("_scheduled"), F.lit("UI"))
+        .when(F.col("_scheduled"), F.lit("UI"))  # an untagged cluster is only linked to jobs pinned to it
     )
     report = linked.select(
         "cluster_id", "cluster_name", "state", "driver_node_type_id", "min_workers", "max_workers",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetcost.functions.columns import cut_text, epoch_ms_to_utc, ms_to_minutes
 from fleetcost.functions.scan import global_positions
 from fleetcost.schemas import RUN_COLUMNS
+from fleetcost.sources.landed import latest_where
 
 # job_state_message is stored in 400 characters: 400 or more keep 397 plus '..'.
 MESSAGE_LONGEST_KEPT, MESSAGE_KEEP = 399, 397
@@ -77,6 +78,15 @@ def number_runs(runs: DataFrame, start: int | Column = 1) -> DataFrame:
     return numbered.select(*RUN_COLUMNS, *[c for c in runs.columns if c in RUN_LINEAGE])
 
 
+def number_by_place(runs: DataFrame) -> DataFrame:
+    """Give runs a ``run_event_no`` made of their page and their place in it.
+
+    It rises in landing order like that of ``number_runs``, but leaves gaps and needs no sort of all runs.
+    """
+    number = F.shiftleft(F.col("_page_no"), 24) + F.col("_page_pos") + 1
+    return runs.withColumn("run_event_no", number.cast("bigint"))
+
+
 def curated_runs(runs: DataFrame) -> DataFrame:
     return runs.select(*RUN_COLUMNS)
 
@@ -106,8 +116,9 @@ def distinct_run_params(latest: DataFrame, marker: str) -> DataFrame:
     )
 
 
-def lookup_runs_by_job(latest: DataFrame, job_id: int) -> DataFrame:
-    return latest.where(F.col("job_id") == F.lit(job_id)).select(
+def lookup_runs_by_job(raw_runs: DataFrame, job_id: int) -> DataFrame:
+    """The latest snapshot of each run of one job."""
+    return latest_where(raw_runs, "run_id", F.col("job_id") == F.lit(job_id)).select(
         "run_id", "start_time", "end_time",
         F.col("state.life_cycle_state").alias("life_cycle_state"),
         F.col("state.result_state").alias("result_state"),

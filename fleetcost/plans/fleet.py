@@ -93,14 +93,10 @@ class Fleet:
         """Curated run columns without ``run_event_no``, plus landing lineage."""
         return runs_ops.normalize_runs(self.latest_runs)
 
-    @cached_property
-    def numbered_runs(self) -> DataFrame:
-        return runs_ops.number_runs(self.run_rows)
-
     @cached_property
     def runs(self) -> DataFrame:
         """The jobs_run table."""
-        return runs_ops.curated_runs(self.numbered_runs)
+        return runs_ops.curated_runs(runs_ops.number_by_place(self.run_rows))
 
     # -- prices and costs --------------------------------------------------------
     @cached_property

@@ -61,11 +61,11 @@ def classify_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_runs_by_job(spark: SparkSession, data_dir: str, job_id: int = 700000000000000) -> DataFrame:
-    return runs_ops.lookup_runs_by_job(_fleet(spark, data_dir).latest_runs, job_id)
+    return runs_ops.lookup_runs_by_job(_fleet(spark, data_dir).raw("raw_runs"), job_id)
 
 
 def lookup_cluster_by_name(spark: SparkSession, data_dir: str, name: str = "shared-analytics") -> DataFrame:
-    return clusters_ops.lookup_cluster_by_name(_fleet(spark, data_dir).latest_clusters, name)
+    return clusters_ops.lookup_cluster_by_name(_fleet(spark, data_dir).raw("raw_clusters"), name)
 
 
 def describe_schedules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcost.schemas import PAGE_COLUMNS, RAW_DDL, envelope_ddl
@@ -112,6 +112,15 @@ def latest_snapshot(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_latest", F.row_number().over(w)).where("_latest = 1").drop("_latest")
 
 
+def latest_where(df: DataFrame, key: str, condition: Column) -> DataFrame:
+    """The latest snapshots that meet ``condition``, without ranking the whole table.
+
+    The condition is pushed to the scan to find the keys that ever met it; only their snapshots are ranked.
+    """
+    met = df.where(condition).select(key).distinct()
+    return latest_snapshot(df.join(met, key, "left_semi"), [key]).where(condition)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     """One row per key: the first in ``order`` (which must break ties).
 
