@@ -18,7 +18,7 @@ that nearly every text holds thus meets its corpus-wide count once per block.
 from __future__ import annotations
 
 import gc
-import os
+import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -27,10 +27,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
+from fleetcost.llm.byte_pieces import SPLIT_PATTERN
 from fleetcost.llm.shared import by_size, stored
 
 #: Characters of a text that are aligned in one task; longer texts are cut.
@@ -38,11 +42,13 @@ PIECE_CHARS = 50_000
 #: Fragments that are joined in one task.
 FAN_IN = 16
 #: Characters in stretches of text that a worker remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 4_000_000
 #: Stretches that are encoded together.
 TOGETHER = 10_000
 _SHIFT = 32
 
+#: Special tokens of byte-level vocabularies.
+SPECIAL = re.compile(r"<\|\w+\|>")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _CLOSED = "n_a bigint, n_b bigint, n_groups bigint, same boolean, token_groups string, links array<bigint>"
 
@@ -78,17 +84,14 @@ class Aligner:
     """Aligns texts by a byte-level BPE vocabulary (a) and a sentencepiece model (b)."""
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import sentencepiece
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.a = Tokenizer.from_str(byte_level_json)
-        self.a.encode_special_tokens = True
+        vocabulary = json.loads(byte_level_json)["model"]["vocab"]
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         # The alphabet has a printable character for each byte: its own where it has one, else those from 256 on.
-        own = [x for x in range(256) if chr(x) in pre_tokenizers.ByteLevel.alphabet()]
+        own = [x for x in range(256) if chr(x) in ByteLevel.alphabet()]
         byte_of = {chr(x): x for x in own} | {chr(256 + i): x for i, x in enumerate(x for x in range(256) if x not in own)}
-        self.bytes_a = [bytes(byte_of.get(c, 63) for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
+        # Ids rise in the order of merging, except for special tokens, which are ordinary text here.
+        self.bytes_a = [bytes(map(byte_of.__getitem__, t)) for t in sorted(vocabulary, key=vocabulary.get) if not SPECIAL.fullmatch(t)]
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(self.bytes_a)}, special_tokens={})
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.sizes_a, self.sizes_b = np.array([*map(len, self.bytes_a)]), np.array([*map(len, self.bytes_b)])
@@ -129,14 +132,18 @@ class Aligner:
         if not fresh:
             return
         if self.chars > REMEMBERED:
-            self.known, self.chars, fresh = {}, 0, list(wanted)
+            self.forget()
+            fresh = list(wanted)
         for i in range(0, len(fresh), TOGETHER):
             some = fresh[i: i + TOGETHER]
-            in_a = [x.ids for x in self.a.encode_batch_fast([f" {s}" for s in some], add_special_tokens=False)]
+            in_a = [self.a.encode_ordinary(f" {s}") for s in some]
             self.known |= zip(some, self._align(some, in_a, self.b.encode(some, num_threads=1)))
         self.chars += sum(map(len, fresh))
         gc.freeze()  # alignments hold no cycles, so the collector needn't walk them again and again
 
+    def forget(self) -> None:
+        self.known, self.chars = {}, 0
+
     def close(self, stretches: list[str]) -> list[Closed]:
         """The alignments of stretches that lie between cuts."""
         try:
@@ -242,6 +249,7 @@ def align(docs: DataFrame, byte_level_json: str, piece_model: bytes, doc_id: str
                 found = pd.DataFrame([_row(aligner.finish(aligner.fragment(t))) for t in part])
                 yield found.assign(id=batch["id"].iloc[done: done + len(part)].to_numpy(), block=next(part_no))
                 done += len(part)
+        aligner.forget()  # the worker stays, and later stages need its memory
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from fleetcost.llm import periodic_runs, quality_rules, token_alignment
 from fleetcost.llm.shingles import mixed
@@ -65,11 +66,17 @@ def vocabularies() -> tuple[str, bytes]:
     return (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
 
 
+def _byte_level(vocabularies) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(vocabularies[0])
+    tokenizer.encode_special_tokens = True  # their strings in a text are then ordinary text
+    return tokenizer
+
+
 def test_fragments_join_in_any_order_to_the_whole(vocabularies):
-    aligner, rng = token_alignment.Aligner(*vocabularies), random.Random(2)
+    aligner, rng, byte_level = token_alignment.Aligner(*vocabularies), random.Random(2), _byte_level(vocabularies)
     texts = [t for t in ODD_TEXTS if t] + ["One two,\nthree  four. " * 9]
     for text in texts * 5:
-        (whole,) = aligner._align([text], [aligner.a.encode(f" {text}", add_special_tokens=False).ids], [aligner.b.encode(text)])
+        (whole,) = aligner._align([text], [byte_level.encode(f" {text}", add_special_tokens=False).ids], [aligner.b.encode(text)])
         cuts = [0, *sorted(rng.randrange(len(text) + 1) for _ in range(rng.randrange(6))), len(text)]
         parts = [aligner.fragment(text[a:b]) for a, b in zip(cuts, cuts[1:])]
         while len(parts) > 1:
@@ -83,10 +90,10 @@ def test_alignment_of_documents(spark, vocabularies):
     texts = [*ODD_TEXTS, "some words of a longer text, " * 30, "some words of a longer text, " * 30]
     aligned = token_alignment.align(_docs(spark, texts), *vocabularies, piece_chars=100).checkpoint()
     got = {r.doc_id: r for r in aligned.collect()}
-    aligner = token_alignment.Aligner(*vocabularies)
+    aligner, byte_level = token_alignment.Aligner(*vocabularies), _byte_level(vocabularies)
     counts, links = Counter(), {}
     for i, text in enumerate([*texts, "a b a b a b a b", "a b a b a b a b"]):
-        a, b = (aligner.a.encode(f" {text}", add_special_tokens=False).ids, aligner.b.encode(text)) if text else ([], [])
+        a, b = (byte_level.encode(f" {text}", add_special_tokens=False).ids, aligner.b.encode(text)) if text else ([], [])
         spans = []
         for ids, bytes_of in ((a, aligner.bytes_a), (b, aligner.bytes_b)):
             ends = np.cumsum([len(bytes_of[x]) for x in ids]).tolist()
