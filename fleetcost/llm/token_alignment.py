@@ -42,7 +42,7 @@ PIECE_CHARS = 50_000
 #: Fragments that are joined in one task.
 FAN_IN = 16
 #: Characters in stretches of text that a worker remembers before it starts afresh.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_500_000
 #: Stretches that are encoded together.
 TOGETHER = 10_000
 _SHIFT = 32
@@ -195,6 +195,7 @@ def _long_texts(texts: DataFrame, aligner, piece_chars: int) -> DataFrame:
         for batch in batches:
             for key, piece, text in batch.itertuples(index=False):
                 yield as_row(key, piece, aligner().fragment(text))
+        aligner().forget()
 
     def as_row(key: str, piece: int, found: Fragment) -> pd.DataFrame:
         return pd.DataFrame([found.closed._asdict() | {
@@ -209,12 +210,14 @@ def _long_texts(texts: DataFrame, aligner, piece_chars: int) -> DataFrame:
         whole, *rest = fragments(rows)
         for fragment in rest:
             whole = aligner().join(whole, fragment)
+        aligner().forget()
         return as_row(rows["key"].iloc[0], rows["piece"].min() // FAN_IN, whole)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, whole in zip(batch["key"], fragments(batch.assign(piece=range(len(batch))))):
                 yield pd.DataFrame([_row(aligner().finish(whole)) | {"key": key}])
+        aligner().forget()
 
     schema = f"key string, piece int, first string, last string, {_CLOSED}"
     found = stored(pieces.repartition("key", "piece").mapInPandas(cut, schema), "fragments")
