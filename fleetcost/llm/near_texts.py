@@ -3,11 +3,14 @@
 1. Each text gets its set of word shingles, a MinHash signature of it, and an *odd
    sketch*: the signature's values are thrown into a bitmap that keeps only the parity of
    each bit.  Equal values cancel out, so the number of bits in the XOR of two sketches
-   tells how many signature values differ, most precisely when few do.
+   tells how many signature values differ, most precisely when few do.  A second bitmap does
+   the same with the set itself: two sets differ in at least as many shingles as these bits,
+   which settles almost every pair of short texts.
 2. Texts with equal sets form a class; from here on classes are compared, not copies.
 3. Signatures are cut into bands.  Classes that agree in a band are candidates, but only
-   against one *hub* of their bucket: if both of two members are linked to the hub, they are
-   in one component whether or not they resemble each other.
+   against the two *hubs* of their bucket: if both of two members are linked to a hub, they are
+   in one component whether or not they resemble each other.  Two and four bands joined give
+   smaller buckets of closer texts, whose members mostly are linked to their hubs.
 4. Members of a bucket that are still in different components are compared with each
    other by their sketches, so no link that a bucket holds is lost.
 5. Candidate pairs whose sketches allow the wanted similarity are confirmed on full sets.
@@ -29,20 +32,21 @@ from fleetcost.llm.shared import PART_CHARS, by_size, stored
 from fleetcost.llm.shingles import mixed, shingle_sets
 
 BANDS, ROWS = 20, 5  # a pair of similarity 0.85 is missed once in 100,000, one of 0.8 once in 2,500
-SKETCH_WORDS = 8  # of 64 bits
+SAMPLES = 256  # MinHash values in a sketch; the bands are cut from the first of them
+SKETCH_WORDS = 12  # of 64 bits
 #: Standard errors of the sketches' estimate that a candidate may fall short.
 SLACK = 4.0
 
 _RANDOM = np.random.default_rng(7)
-_FACTORS = _RANDOM.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_OFFSETS = _RANDOM.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _RANDOM.integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
+_OFFSETS = _RANDOM.integers(0, 2**32, SAMPLES, dtype=np.uint32)
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash values of non-empty shingle sets, one row each."""
     low = np.concatenate(sets).astype(np.uint32)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(sets), BANDS * ROWS), np.uint32)
+    out = np.empty((len(sets), SAMPLES), np.uint32)
     for i, (factor, offset) in enumerate(zip(_FACTORS, _OFFSETS)):
         out[:, i] = np.minimum.reduceat(low * factor + offset, starts)
     return out
@@ -52,22 +56,38 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     """A hash of each band of each signature that also tells the bands apart."""
     keys = np.arange(BANDS, dtype=np.uint64)[None, :] + np.zeros((len(values), 1), np.uint64)
     for i in range(ROWS):
-        keys = mixed(keys * np.uint64(31) + values[:, i::ROWS][:, :BANDS])
+        keys = mixed(keys * np.uint64(31) + values[:, i: BANDS * ROWS: ROWS])
     return keys.view(np.int64)
 
 
-def odd_sketches(values: np.ndarray) -> np.ndarray:
-    """Parity bitmaps of signatures as 64-bit words."""
+def joined_bands(keys: np.ndarray) -> np.ndarray:
+    """Hashes of two and of four neighbouring bands together."""
+    pairs = mixed(keys.view(np.uint64)[:, ::2] * np.uint64(31) + keys.view(np.uint64)[:, 1::2])
+    return np.hstack([pairs, mixed(pairs[:, ::2] * np.uint64(37) + pairs[:, 1::2])]).view(np.int64)
+
+
+def _parities(hashes: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each of ``rows`` rows a bitmap, as 64-bit words, of the bits that an odd number of its hashes falls on."""
     bits = SKETCH_WORDS * 64
-    sample = np.arange(values.shape[1], dtype=np.uint64) << np.uint64(32)
-    at = (mixed(sample + values) % np.uint64(bits)).astype(np.int64) + np.arange(len(values))[:, None] * bits
-    odd = (np.bincount(at.ravel(), minlength=len(values) * bits) & 1).astype(np.uint8)
+    at = (hashes % np.uint64(bits)).astype(np.int64) + row * bits
+    odd = (np.bincount(at.ravel(), minlength=rows * bits) & 1).astype(np.uint8)
     return np.packbits(odd).view(np.int64).reshape(-1, SKETCH_WORDS)
 
 
+def odd_sketches(values: np.ndarray) -> np.ndarray:
+    """Parity bitmaps of signatures."""
+    sample = np.arange(values.shape[1], dtype=np.uint64) << np.uint64(32)
+    return _parities(mixed(sample + values), np.arange(len(values))[:, None], len(values))
+
+
+def set_parities(sets: list[np.ndarray]) -> np.ndarray:
+    """Parity bitmaps of whole shingle sets."""
+    return _parities(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets]), len(sets))
+
+
 def most_odd_bits(similarity: float) -> int:
     """Bits in which sketches of sets that are at least so similar differ at most, but for rare accidents."""
-    n, bits = BANDS * ROWS, SKETCH_WORDS * 64
+    n, bits = SAMPLES, SKETCH_WORDS * 64
     differing = n * (1 - similarity) + SLACK * np.sqrt(n * similarity * (1 - similarity))
     mean = bits / 2 * (1 - (1 - 2 / bits) ** (2 * differing))
     return int(np.ceil(mean + SLACK / 2 * np.sqrt(mean) / 2))
@@ -90,20 +110,23 @@ def _sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
                 out = rows[["id", "row"]].assign(n_shingles=sizes)
-                for c in ("class", "bands", "sketch"):
+                for c in ("class", "bands", "joined", "sketch"):
                     out[c] = pd.Series([None] * len(out), index=out.index, dtype=object)
                 if len(full):
-                    values = signatures([sets[i] for i in full])
+                    some = [sets[i] for i in full]
+                    values = signatures(some)
                     names = [np.array([s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)]).tobytes()
-                             for s in (sets[i] for i in full)]
-                    for c, found in (("class", names), ("bands", list(band_keys(values))), ("sketch", list(odd_sketches(values)))):
+                             for s in some]
+                    keys = band_keys(values)
+                    for c, found in (("class", names), ("bands", list(keys)), ("joined", list(joined_bands(keys))),
+                                     ("sketch", list(np.hstack([odd_sketches(values), set_parities(some)])))):
                         column = np.full(len(out), None, dtype=object)
                         column[full] = pd.Series(found, dtype=object).to_numpy()
                         out[c] = column
                 yield out
 
     return docs.select(F.col(doc_id).alias("id"), _row(doc_id, text).alias("row"), F.col(text).alias("text")).mapInPandas(
-        sketch, f"id {kind}, row bigint, n_shingles bigint, class binary, bands array<bigint>, sketch array<bigint>")
+        sketch, f"id {kind}, row bigint, n_shingles bigint, class binary, bands array<bigint>, joined array<bigint>, sketch array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -130,9 +153,15 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarit
     return full.select("a", "b", "text_a", "text_b").mapInPandas(confirm, "a binary, b binary")
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    """Bits in which two sketches differ, written out so that it compiles to a few machine instructions."""
-    return sum((F.bit_count(F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+def _may_be_near(a: str, b: str, similarity: float) -> Column:
+    """Whether the sketches and set sizes of two classes allow ``similarity``; written out so that it compiles to a few machine instructions."""
+    def differing(words: range) -> Column:
+        return sum((F.bit_count(F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}"))) for i in words), F.lit(0))
+
+    hundredths = round(similarity * 100)
+    most = (100 - hundredths) * (F.col(f"{a}_size") + F.col(f"{b}_size"))
+    return (((100 + hundredths) * differing(range(SKETCH_WORDS, 2 * SKETCH_WORDS)) <= most)
+            & (differing(range(SKETCH_WORDS)) <= most_odd_bits(similarity)))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.85) -> DataFrame:
@@ -163,15 +192,21 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, similarity: float) -> Data
     texts = docs.select(_row(doc_id, text).alias("row"), F.col(text).alias("text"))
     sketched = stored(_sketched(docs, doc_id, text), "sketches")
     classes = stored(sketched.where("n_shingles > 0").groupBy("class").agg(
-        F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
-    sketches = classes.select("class", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
-    side = lambda name: sketches.toDF(name, *[f"{name}{i}" for i in range(SKETCH_WORDS)])
-    near = _differing_bits("a", "b") <= most_odd_bits(similarity)
-
-    members = classes.select("class", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub < last")
-    members = stored(members.join(buckets.select("band", "hub"), "band"), "buckets")
-    spokes = members.where("class != hub").select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct()
+        F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("joined").alias("joined"), F.first("sketch").alias("sketch"),
+        F.first("n_shingles").alias("size")), "classes")
+    sketches = classes.select("class", "size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(2 * SKETCH_WORDS)])
+    sketch_of = lambda name: [F.col("size").alias(f"{name}_size"), *[F.col(f"s{i}").alias(f"{name}{i}") for i in range(2 * SKETCH_WORDS)]]
+    side = lambda name: sketches.select(F.col("class").alias(name), *sketch_of(name))
+    near = _may_be_near("a", "b", similarity)
+
+    def buckets(bands: str) -> DataFrame:
+        members = classes.select("class", F.explode(bands).alias("band"))
+        hubs = members.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub < last")
+        return members.join(hubs, "band")
+
+    members = stored(buckets("bands"), "buckets")
+    spokes = members.unionByName(buckets("joined")).select(F.col("class").alias("a"), F.explode(F.array("hub", "last")).alias("b"))
+    spokes = spokes.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     spokes = spokes.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
     links = stored(_confirmed(spokes, classes, texts, similarity), "links")
 
@@ -183,7 +218,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, similarity: float) -> Data
     hub_roots = rest.where("class = hub").select("band", F.col("root").alias("hub_root"))
     rest = rest.join(hub_roots, "band").withColumn("outside", F.col("root") != F.col("hub_root")).drop("hub_root")
     named = lambda name: rest.select("band", F.col("class").alias(name), F.col("root").alias(f"root_{name}"), F.col("outside").alias(
-        f"outside_{name}"), (F.col("class") == F.col("hub")).alias(f"hub_{name}"), *[F.col(f"s{i}").alias(f"{name}{i}") for i in range(SKETCH_WORDS)])
+        f"outside_{name}"), (F.col("class") == F.col("hub")).alias(f"hub_{name}"), *sketch_of(name))
     # Members outside the hub's component meet all others but the hub, once for each pair.
     pairs = named("a").where("outside_a").join(named("b").where("not hub_b"), "band").where(
         (F.col("root_a") != F.col("root_b")) & (~F.col("outside_b") | (F.col("a") < F.col("b"))) & near)
