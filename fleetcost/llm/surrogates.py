@@ -172,6 +172,11 @@ def _name(text: str, kind: str, key: bytes, attempt: int) -> str:
     return stem + vowels[0] if gender == "f" and (role == "given name" or script == 1) else stem
 
 
+def _iban_remainder(moved: str) -> int:
+    """The remainder by 97 of an account number whose country and check digits come last, with letters as 10 to 35."""
+    return int("".join(str(int(c, 36)) for c in moved)) % 97
+
+
 def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     """The stand-in of an entity, written plainly."""
     if "name" in kind:
@@ -186,7 +191,8 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     if kind == "secret":
         return "".join("0123456789abcdef"[next(numbers) % 16] if c in "0123456789abcdef" else _like(c, numbers) for c in entity)
     if kind == "iban":
-        return entity[:2] + _like(entity[2:].lower(), numbers).upper()
+        account = _like(entity[4:].lower(), numbers).upper()
+        return entity[:2] + f"{98 - _iban_remainder(account + entity[:2] + '00'):02d}" + account
     other = _like(entity, numbers)
     return other[:-1] + _check_digit(other[:-1]) if kind == "card" and _check_digit(entity[:-1]) == entity[-1] else other
 

@@ -199,6 +199,16 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert [r.text for r in got] == [*ODD_TEXTS, new] and got[-1].n_replaced == 8
 
 
+def test_account_numbers_keep_valid_check_digits():
+    # All account numbers are made up for the test.
+    for i in range(300):
+        text = f"pay to GB82 WEST 1234 5698 {i:04d} 32 now"
+        new = surrogates.replace(text, b"key", {})[0]
+        account = new[7:-4].replace(" ", "")
+        assert new[:9] == "pay to GB" and len(new) == len(text) and new != text
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 @pytest.mark.parametrize("text, names", [
     ("Smith left. Mr. Smith came. SMITH'S dog saw Smith", "Smith Smith SMITH Smith"),
     ("Dr. Emily Clark wrote. Clark and Emily, by a clark", "Emily Clark Clark Emily"),
