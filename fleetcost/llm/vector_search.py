@@ -126,13 +126,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "v
                 ids, query_ids = np.frombuffer(piece.ids, np.int64), np.frombuffer(piece.query_ids, np.int64)
                 x, q = np.frombuffer(piece.v).reshape(-1, size), np.frombuffer(piece.q).reshape(-1, size)
                 lists = [np.frombuffer(b, kind) for b, kind in ((piece.vector, np.int32), (piece.at, np.int16), (piece.begins, np.int32))]
+                found = []
                 for query_id, point, order in zip(query_ids, q, nearest_pivots(q, pivots.value)):
                     some = shortlist(order, *lists, len(ids), k + 1)
                     some = some[ids[some] != query_id]
                     distance = np.sqrt(((x[some] - point) ** 2).sum(axis=1))
                     best = np.lexsort((ids[some], distance))[:k]
-                    yield pd.DataFrame({"query_id": query_id, "vec_id": ids[some][best], "score": distance[best]})
+                    found.append((np.full(len(best), query_id), ids[some][best], distance[best]))
+                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (asking.join(indexed, "block").select("query_ids", "q", "ids", "v", "vector", "at", "begins").mapInPandas(find, result)
+    # Every index block meets all queries.  The planner takes them for as small as one copy and would broadcast them all.
+    by_block = lambda df: df.repartition(2 * n_blocks, "block").hint("merge")
+    return (by_block(asking).join(by_block(indexed), "block").select("query_ids", "q", "ids", "v", "vector", "at", "begins").mapInPandas(find, result)
             .withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -30,6 +30,19 @@ def test_near_vectors_equal_brute_force(spark):
     assert sorted(map(tuple, near_vectors.near_duplicates(df).collect())) == sorted(want)
 
 
+def test_search_does_not_broadcast_the_queries_of_all_blocks(spark, monkeypatch):
+    df, _, _ = _vectors(spark)
+    monkeypatch.setattr(vector_search, "BLOCK", 20)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        found = vector_search.search(df, df.where("vec_id % 10 = 0"), k=5)
+        assert found.count() == 31 * 5
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_search_finds_nearest(spark):
     df, ids, x = _vectors(spark)
     got = vector_search.search(df, df.where("vec_id % 10 = 0"), k=5).collect()
