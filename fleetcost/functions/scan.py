@@ -44,6 +44,7 @@ def ordered_scan(
     maxes: Spec = (),
     max_befores: Spec = (),
     leads: Spec = (),
+    nexts: Spec = (),
     key_filter: DataFrame | None = None,
 ) -> DataFrame:
     """Add running columns computed over the rows of each key in ``order``.
@@ -59,12 +60,13 @@ def ordered_scan(
     maxes         running maximum up to and including the row
     max_befores   maximum strictly before the row
     leads         the value of the next row of the key (NULL for the last row)
+    nexts         next non-NULL value strictly after the row
     key_filter    keep only keys present in this DataFrame (applied to the
                   small summary, so the rows need no extra exchange)
     """
     keys = list(keys)
     base = df.withColumn("_b", bucket)
-    every = [*sums, *lasts, *last_befores, *first_befores, *maxes, *max_befores, *leads]
+    every = [*sums, *lasts, *last_befores, *first_befores, *maxes, *max_befores, *leads, *nexts]
     for out, expr in every:
         base = base.withColumn(f"_v_{out}", expr)
 
@@ -88,6 +90,10 @@ def ordered_scan(
         locals_.append(F.max(f"_v_{out}").over(before).alias(f"_l_{out}"))
     for out, _ in leads:
         locals_.append(F.lead(f"_v_{out}").over(w).alias(f"_l_{out}"))
+    if nexts:  # read backwards: a frame that ends with the bucket would be gone through again for each row
+        back = Window.partitionBy(*keys, "_b").orderBy(*[(F.col(c) if isinstance(c, str) else c).desc() for c in order])
+        for out, _ in nexts:
+            locals_.append(F.last(f"_v_{out}", True).over(back.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_l_{out}"))
     local = local.select("*", *locals_)
 
     # Built from the plain rows, so each task shrinks its rows before the shuffle and nothing is sorted twice.
@@ -98,7 +104,7 @@ def ordered_scan(
     for out, _ in [*lasts, *last_befores]:
         v = F.col(f"_v_{out}")
         aggs.append(F.max_by(v, F.when(v.isNotNull(), place)).alias(f"_s_{out}"))
-    for out, _ in first_befores:
+    for out, _ in [*first_befores, *nexts]:
         v = F.col(f"_v_{out}")
         aggs.append(F.min_by(v, F.when(v.isNotNull(), place)).alias(f"_s_{out}"))
     for out, _ in [*maxes, *max_befores]:
@@ -125,6 +131,9 @@ def ordered_scan(
         carried_cols.append(F.max(f"_s_{out}").over(earlier).alias(f"_c_{out}"))
     for out, _ in leads:
         carried_cols.append(F.lead(f"_s_{out}").over(ws).alias(f"_c_{out}"))
+    later = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    for out, _ in nexts:
+        carried_cols.append(F.last(f"_s_{out}", True).over(later).alias(f"_c_{out}"))
     carried = summary.select(*carried_cols)
 
     # The rows are already partitioned and sorted on (key, bucket) by the local
@@ -136,7 +145,7 @@ def ordered_scan(
         results.append((F.col("_off") + F.col("_rn")).alias(index))
     for out, _ in sums:
         results.append((F.coalesce(F.col(f"_c_{out}"), F.lit(0)) + F.coalesce(F.col(f"_l_{out}"), F.lit(0))).alias(out))
-    for out, _ in [*lasts, *last_befores]:
+    for out, _ in [*lasts, *last_befores, *nexts]:
         results.append(F.coalesce(F.col(f"_l_{out}"), F.col(f"_c_{out}")).alias(out))
     for out, _ in first_befores:
         results.append(F.coalesce(F.col(f"_c_{out}"), F.col(f"_l_{out}")).alias(out))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleetcost.functions.scan import ordered_scan
 from fleetcost.operators.jobs import job_class
 from fleetcost.operators.clusters import mask_values
-from fleetcost.schemas import CLUSTER_COLUMNS, EVENT_COLUMNS, JOB_COLUMNS, RUN_COLUMNS
+from fleetcost.operators.timeline import events_of
+from fleetcost.schemas import CLUSTER_COLUMNS, JOB_COLUMNS, RUN_COLUMNS
 
 JOB_SLOT_COLUMNS = ["job_name", "pause_status", "schedule_day_of_week", "schedule_hour_of_day", "schedule_min_of_hour"]
 
@@ -39,19 +40,15 @@ def cluster_jobs_bridged(clusters: DataFrame, bridge: DataFrame, jobs: DataFrame
     )
 
 
-def cluster_events_named(clusters: DataFrame, events: DataFrame) -> DataFrame:
-    return events.join(clusters.select("cluster_id", "cluster_name"), "cluster_id").select("cluster_name", *EVENT_COLUMNS)
+def cluster_events_named(clusters: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Every timeline row with its cluster's name, joined before the filler rows are written out."""
+    return events_of(stretches.join(clusters.select("cluster_id", "cluster_name"), "cluster_id"), "cluster_name")
 
 
-def cluster_events_enriched(events: DataFrame, clusters: DataFrame) -> DataFrame:
-    info = clusters.select(
-        "cluster_id", "cluster_name", "node_type_id", "autotermination_minutes", "cluster_source",
-        "min_workers", "max_workers",
-    )
-    return events.join(info, "cluster_id", "left").select(
-        "cluster_name", "node_type_id", "autotermination_minutes", "cluster_source", "min_workers",
-        "max_workers", *EVENT_COLUMNS,
-    )
+def cluster_events_enriched(stretches: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Every timeline row with its cluster's name, type and bounds, joined before the filler rows are written out."""
+    info = ["cluster_name", "node_type_id", "autotermination_minutes", "cluster_source", "min_workers", "max_workers"]
+    return events_of(stretches.join(clusters.select("cluster_id", *info), "cluster_id", "left"), *info)
 
 
 def runs_by_pinned_cluster(clusters: DataFrame, jobs: DataFrame, runs: DataFrame) -> DataFrame:

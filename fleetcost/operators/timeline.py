@@ -17,7 +17,7 @@ from fleetcost.functions.scan import ordered_scan
 TIMELINE_TYPES = ["RUNNING", "RESIZING", "TERMINATING"]
 FILLER_STATE = "TERMINATED"
 # Width of the time buckets that per-cluster scans are split into.
-SCAN_BUCKET_MS = MS_PER_HOUR
+SCAN_BUCKET_MS = MS_PER_DAY
 
 
 def _bucket(ts: str = "timestamp", width: int = SCAN_BUCKET_MS) -> Column:
@@ -71,8 +71,9 @@ def _fillers(rows: DataFrame, start: Column, step_ms: int) -> DataFrame:
     return rows.select("*", F.posexplode(times).alias("_k", "_filler_ts"))
 
 
-def _event_columns(df: DataFrame) -> DataFrame:
+def _event_columns(df: DataFrame, *carried: str) -> DataFrame:
     return df.select(
+        *carried,
         F.col("cluster_event_no").cast("bigint").alias("cluster_event_no"),
         "cluster_id",
         F.col("timestamp").cast("bigint").alias("timestamp"),
@@ -85,6 +86,63 @@ def _event_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def timeline_stretches(raw_events: DataFrame, known_clusters: DataFrame | None = None,
+                       filler_step_ms: int = MS_PER_HOUR, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+    """The real rows of the timeline, each with a description of the fillers between it and the next real row.
+
+    Fillers can outnumber real rows many times.  Their places follow from the real rows alone, so
+    only these are shuffled and numbered, and ``events_of`` writes the fillers out where they are wanted.
+    """
+    scanned = _scan_real(timeline_events(raw_events), known_clusters, bucket_ms).select(
+        "cluster_id", "timestamp", "type", "page_no", "page_pos", "current_num_workers", "target_num_workers",
+        "_real_no", "_prev_edge", "_last_term",
+        F.coalesce(F.col("_last_min"), F.lit(0)).alias("cluster_min_workers"),
+        F.coalesce(F.col("_last_max"), F.lit(0)).alias("cluster_max_workers"),
+    )
+    kind, ts, was_off = F.col("type"), F.col("timestamp"), F.col("_prev_edge") == "TERMINATING"
+    # Fillers due strictly before a time, for a cluster off since another.
+    due = lambda since, until: F.greatest(F.floor((until - since - F.lit(1)) / F.lit(filler_step_ms)), F.lit(0))
+    numbered = ordered_scan(
+        scanned, ["cluster_id"], _bucket(width=bucket_ms), [ts, F.col("page_no"), F.col("page_pos")],
+        sums=[("_filled", F.when((kind == "RUNNING") & was_off, due(F.col("_last_term"), ts)))],
+        leads=[("_next_ts", ts)],
+        nexts=[("_next_edge", F.when(kind != "RESIZING", F.struct("type", "cluster_min_workers", "cluster_max_workers")))],
+    )
+    off_since = F.when(kind == "TERMINATING", ts).when((kind == "RESIZING") & was_off, F.col("_last_term"))
+    off = numbered.withColumn("_off_since", F.when(F.col("_next_edge.type") == "RUNNING", off_since))
+    past = F.when(F.col("_off_since").isNull(), F.lit(0)).otherwise(due(F.col("_off_since"), ts))
+    return off.select(
+        "cluster_id", "timestamp", "type", "current_num_workers", "target_num_workers", "cluster_min_workers", "cluster_max_workers",
+        (F.col("_real_no") + F.col("_filled") + past).alias("cluster_event_no"),
+        F.when(F.col("_off_since").isNull(), F.lit(0)).otherwise(due(F.col("_off_since"), F.col("_next_ts")) - past).alias("fillers"),
+        (F.col("_off_since") + past * F.lit(filler_step_ms)).alias("fillers_after"),
+        F.lit(filler_step_ms).cast("bigint").alias("filler_step"),
+        F.col("_next_edge.cluster_min_workers").alias("filler_min"), F.col("_next_edge.cluster_max_workers").alias("filler_max"),
+    )
+
+
+def events_of(stretches: DataFrame, *carried: str, most_fillers: int | None = None) -> DataFrame:
+    """The timeline rows that ``timeline_stretches`` describes, after the ``carried`` columns joined to them.
+
+    ``most_fillers`` keeps only so many fillers after each real row: none where only real rows count, one where
+    only changes of size do.
+    """
+    fillers = F.col("fillers") if most_fillers is None else F.least("fillers", F.lit(most_fillers))
+    rows = stretches.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), fillers.cast("bigint"))).alias("_k"))
+    either = lambda real, filler: F.when(F.col("_k") == 0, real).otherwise(filler)
+    return _event_columns(rows.select(
+        *carried, "cluster_id",
+        (F.col("cluster_event_no") + F.col("_k")).alias("cluster_event_no"),
+        either(F.col("timestamp"), F.col("fillers_after") + F.col("_k") * F.col("filler_step")).alias("timestamp"),
+        either(F.col("type"), F.lit(FILLER_STATE)).alias("cluster_state"),
+        either(F.col("type") != "TERMINATING", F.lit(False)).alias("cluster_status_flag"),
+        either(F.col("cluster_min_workers"), F.col("filler_min")).alias("cluster_min_workers"),
+        either(F.col("cluster_max_workers"), F.col("filler_max")).alias("cluster_max_workers"),
+        either(F.col("current_num_workers"), F.lit(0)).alias("current_num_workers"),
+        either(F.col("target_num_workers"), F.lit(0)).alias("target_num_workers"),
+    ), *carried)
+
+
 def cluster_timeline(raw_events: DataFrame, known_clusters: DataFrame | None = None,
                      filler_step_ms: int = MS_PER_HOUR, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """The cluster_events table: real events of known clusters plus hourly fillers while off.
@@ -94,36 +152,7 @@ def cluster_timeline(raw_events: DataFrame, known_clusters: DataFrame | None = N
     t + k hours before it, with the RUNNING's bounds.  Rows are numbered per
     cluster by time, real rows before fillers on ties.
     """
-    scanned = _scan_real(timeline_events(raw_events), known_clusters, bucket_ms).select(
-        "cluster_id", "timestamp", "type", "page_no", "page_pos",
-        "current_num_workers", "target_num_workers", "_prev_edge", "_last_term",
-        F.coalesce(F.col("_last_min"), F.lit(0)).alias("cluster_min_workers"),
-        F.coalesce(F.col("_last_max"), F.lit(0)).alias("cluster_max_workers"),
-    )
-    # Each real row and the fillers it opens come out of one generator, so the
-    # scan feeding them is computed once.
-    first = F.col("_last_term") + F.lit(filler_step_ms)
-    reopens = (F.col("type") == "RUNNING") & (F.col("_prev_edge") == "TERMINATING") & (first < F.col("timestamp"))
-    filler_times = F.when(reopens, F.sequence(first, F.col("timestamp") - F.lit(1), F.lit(filler_step_ms).cast("bigint"))).otherwise(
-        F.array().cast("array<bigint>")
-    )
-    row = lambda ts, filler, state, flag, current, target: F.struct(
-        ts.alias("timestamp"), F.lit(filler).alias("_filler"), state.alias("cluster_state"), flag.alias("cluster_status_flag"),
-        current.alias("current_num_workers"), target.alias("target_num_workers"),
-    )
-    real_row = row(F.col("timestamp"), 0, F.col("type"), F.col("type") != "TERMINATING",
-                   F.col("current_num_workers"), F.col("target_num_workers"))
-    filler_rows = F.transform(filler_times, lambda ts: row(ts, 1, F.lit(FILLER_STATE), F.lit(False), F.lit(0), F.lit(0)))
-    rows = scanned.select(
-        "cluster_id", "page_no", "page_pos", "cluster_min_workers", "cluster_max_workers",
-        F.inline(F.concat(F.array(real_row), filler_rows)),
-    )
-    numbered = ordered_scan(
-        rows, ["cluster_id"], _bucket(width=bucket_ms),
-        [F.col("timestamp"), F.col("_filler"), F.col("page_no"), F.col("page_pos")],
-        index="cluster_event_no",
-    )
-    return _event_columns(numbered)
+    return events_of(timeline_stretches(raw_events, known_clusters, filler_step_ms, bucket_ms))
 
 
 def cluster_timeline_compat(raw_events: DataFrame, known_clusters: DataFrame | None = None,

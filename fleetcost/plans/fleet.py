@@ -24,6 +24,7 @@ from fleetcost.schemas import RAW_DDL
 from fleetcost.session import apply_plan_safety, shared_root
 from fleetcost.sources.landed import latest_snapshot, read_table
 from fleetcost.sources.prices import validate_prices
+from fleetcost.sources.store import stored_copy
 
 
 class Fleet:
@@ -126,7 +127,12 @@ class Fleet:
     # -- timeline ----------------------------------------------------------------
     @cached_property
     def timeline(self) -> DataFrame:
-        return timeline_ops.cluster_timeline(self.raw("raw_cluster_events"), self.known_clusters)
+        return timeline_ops.events_of(self.stretches)
+
+    @cached_property
+    def stretches(self) -> DataFrame:
+        """The timeline with its filler rows described, not written out."""
+        return timeline_ops.timeline_stretches(self.raw("raw_cluster_events"), self.known_clusters)
 
     @cached_property
     def timeline_compat(self) -> DataFrame:
@@ -142,19 +148,19 @@ class Fleet:
         return self.raw("raw_cluster_events").select(F.max("timestamp")).scalar()
 
     @cached_property
-    def stored_timeline(self) -> DataFrame:
-        """The timeline written once to the shared checkpoint folder.
+    def stored_stretches(self) -> DataFrame:
+        """The described timeline written once to the shared folder, for reports that read it in more than one branch."""
+        return stored_copy(self.stretches, "timeline")
 
-        Several reports read the timeline in more than one branch; a reliable
-        checkpoint computes it once and survives the loss of an executor.
-        """
-        shared_root(self.spark)
-        return self.timeline.checkpoint()
+    @cached_property
+    def size_changes(self) -> DataFrame:
+        """Timeline rows at which a cluster's size may change: all but the repeated fillers."""
+        return timeline_ops.events_of(self.stored_stretches, most_fillers=1)
 
     @cached_property
     def uptime_rows(self) -> DataFrame:
-        shared_root(self.spark)
-        return timeline_ops.uptime_rows(self.stored_timeline, self.end_of_events).checkpoint()
+        real = timeline_ops.events_of(self.stretches, most_fillers=0)
+        return stored_copy(timeline_ops.uptime_rows(real, self.end_of_events), "uptime")
 
     @cached_property
     def uptime_intervals(self) -> DataFrame:

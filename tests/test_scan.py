@@ -32,6 +32,7 @@ def test_ordered_scan_equals_plain_windows(spark):
         maxes=[("mx", F.col("v"))],
         max_befores=[("mxb", F.col("v"))],
         leads=[("nxt", F.col("ts"))],
+        nexts=[("after", F.col("v"))],
     )
     w = Window.partitionBy("k").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -46,8 +47,9 @@ def test_ordered_scan_equals_plain_windows(spark):
         F.max("v").over(upto).alias("mx"),
         F.max("v").over(before).alias("mxb"),
         F.lead("ts").over(w).alias("nxt"),
+        F.first("v", True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
     )
-    cols = ["k", "ts", "seq", "idx", "s", "last", "prev", "first", "mx", "mxb", "nxt"]
+    cols = ["k", "ts", "seq", "idx", "s", "last", "prev", "first", "mx", "mxb", "nxt", "after"]
     got = sorted(tuple(r) for r in scanned.select(*cols).collect())
     want = sorted(tuple(r) for r in plain.select(*cols).collect())
     assert got == want
