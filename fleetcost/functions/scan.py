@@ -4,13 +4,12 @@ A per-key running value (row number, running sum, last non-null value, next
 row's value) is normally a window partitioned by the key.  That puts every row
 of a key in one task, and one shared cluster can hold a third of all events.
 
-``ordered_scan`` splits each key's rows into buckets of a coarse, monotone
+``ordered_scan`` splits the rows of such busy keys into buckets of a coarse, monotone
 function of the order (a time bucket), scans each (key, bucket) group with a
 local window, then carries state between buckets through a per-(key, bucket)
-summary.  The summary has one row per non-empty bucket, so its size is bounded
-by the time span divided by the bucket width, not by the data volume.  The
-carried summary joins back on (key, bucket), the partitioning the rows already
-have, so only the small side moves.
+summary.  All other keys are one group each and need no summary, so it stays far
+smaller than the rows however many keys there are.  The carried summary joins back
+on (key, bucket), the partitioning the rows already have, so only the small side moves.
 
 ``global_positions`` numbers rows 1, 2, ... in one global order without a
 single-partition window: a range exchange splits the order into balanced
@@ -29,11 +28,35 @@ from fleetcost.sources.store import stored_copy
 
 Spec = Sequence[tuple[str, Column]]
 
+#: Keys with at most so many rows are scanned in one piece.
+WHOLE_KEY = 10_000
+#: The bucket of all rows of such a key.
+_WHOLE = -(1 << 62)
+
+
+def in_buckets(df: DataFrame, keys: Sequence[str], bucket: Column, key_filter: DataFrame | None = None) -> DataFrame:
+    """``df`` written down once, with the group of each row that ``ordered_scan`` scans in one piece as ``_b``.
+
+    Scans that follow each other on its rows shuffle them only once.  Rows without a key or a bucket
+    are left out, as are keys that ``key_filter`` lacks when it is given.
+    """
+    keys = list(keys)
+    rows = stored_copy(df.withColumn("_at", bucket.cast("bigint")).dropna(subset=[*keys, "_at"]), "scan")
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > WHOLE_KEY)
+    # At most one key for every WHOLE_KEY rows.
+    busy = F.broadcast(stored_copy(counts.select(*keys, F.lit(True).alias("_busy")), "busy-keys"))
+    grouped = rows.join(busy, keys, "left").select(*df.columns, F.when(F.col("_busy"), F.col("_at")).otherwise(F.lit(_WHOLE)).alias("_b"))
+    if key_filter is None:
+        return grouped
+    buckets = F.broadcast(rows.join(busy, keys).groupBy(*keys).agg(F.collect_set("_at").alias("_all")))
+    wanted = key_filter.select(*keys).join(buckets, keys, "left").select(*keys, F.explode(F.coalesce("_all", F.array(F.lit(_WHOLE)))).alias("_b"))
+    return grouped.join(wanted, [*keys, "_b"], "left_semi")
+
 
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     order: Sequence[Column | str],
     *,
     index: str | None = None,
@@ -50,7 +73,8 @@ def ordered_scan(
     """Add running columns computed over the rows of each key in ``order``.
 
     ``bucket`` must not decrease along ``order`` within a key, and ``order``
-    must order the rows of a key totally.
+    must order the rows of a key totally.  Without a bucket, ``df`` comes from
+    ``in_buckets`` or from a scan of such rows, and its column ``_b`` is kept.
 
     index         1-based position of the row within its key
     sums          running sum up to and including the row (NULL counts 0)
@@ -61,11 +85,10 @@ def ordered_scan(
     max_befores   maximum strictly before the row
     leads         the value of the next row of the key (NULL for the last row)
     nexts         next non-NULL value strictly after the row
-    key_filter    keep only keys present in this DataFrame (applied to the
-                  small summary, so the rows need no extra exchange)
+    key_filter    keep only keys present in this DataFrame
     """
     keys = list(keys)
-    base = df.withColumn("_b", bucket)
+    base = df if bucket is None else in_buckets(df, keys, bucket, key_filter)
     every = [*sums, *lasts, *last_befores, *first_befores, *maxes, *max_befores, *leads, *nexts]
     for out, expr in every:
         base = base.withColumn(f"_v_{out}", expr)
@@ -111,9 +134,7 @@ def ordered_scan(
         aggs.append(F.max(f"_v_{out}").alias(f"_s_{out}"))
     for out, _ in leads:
         aggs.append(F.min_by(f"_v_{out}", place).alias(f"_s_{out}"))
-    summary = base.groupBy(*keys, "_b").agg(*aggs)
-    if key_filter is not None:
-        summary = summary.join(key_filter.select(*keys), keys, "left_semi")
+    summary = base.where(F.col("_b") != _WHOLE).groupBy(*keys, "_b").agg(*aggs)
 
     ws = Window.partitionBy(*keys).orderBy("_b")
     earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -139,10 +160,10 @@ def ordered_scan(
     # The rows are already partitioned and sorted on (key, bucket) by the local
     # window, so a sort-merge join moves only the small carried summary;
     # adaptive execution may broadcast the summary when its measured size is small.
-    joined = local.join(carried, [*keys, "_b"], "inner")
+    joined = local.join(carried, [*keys, "_b"], "left")
     results = []
     if index:
-        results.append((F.col("_off") + F.col("_rn")).alias(index))
+        results.append((F.coalesce("_off", F.lit(0)) + F.col("_rn")).alias(index))
     for out, _ in sums:
         results.append((F.coalesce(F.col(f"_c_{out}"), F.lit(0)) + F.coalesce(F.col(f"_l_{out}"), F.lit(0))).alias(out))
     for out, _ in [*lasts, *last_befores, *nexts]:

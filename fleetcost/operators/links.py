@@ -119,23 +119,23 @@ def runs_with_cluster_events(attributed: DataFrame, events: DataFrame, bucket_ms
     order and each run takes the last timeline value at or before it (timeline
     rows sort before runs at equal times; the greatest event number wins).  The
     merge is an ordered scan split into time buckets, so a busy shared cluster
-    is not one task, and no run is paired with more than its own event.
+    is not one task, and no run is paired with more than its own event.  Runs take
+    all their columns along, so they are derived and shuffled once.
     """
     timeline = events.select(
         "cluster_id", F.col("timestamp").alias("_ts"), F.lit(0).alias("_side"),
-        F.col("cluster_event_no").alias("_tie"), F.lit(None).cast("bigint").alias("run_id"),
-        F.col("current_num_workers").alias("_workers"),
+        F.col("cluster_event_no").alias("_tie"), F.col("current_num_workers").alias("_workers"),
     )
     starts = attributed.select(
-        "cluster_id", F.col("job_start_time").alias("_ts"), F.lit(1).alias("_side"),
-        F.col("run_id").alias("_tie"), "run_id", F.lit(None).cast("int").alias("_workers"),
+        "cluster_id", F.col("job_start_time").alias("_ts"), F.lit(1).alias("_side"), F.col("run_id").alias("_tie"),
+        F.struct(*_actual_columns(), "cluster_source").alias("_run"),
     )
     stamped = ordered_scan(
-        timeline.unionByName(starts), ["cluster_id"], F.floor(F.col("_ts") / F.lit(bucket_ms)),
+        timeline.unionByName(starts, allowMissingColumns=True), ["cluster_id"], F.floor(F.col("_ts") / F.lit(bucket_ms)),
         [F.col("_ts"), F.col("_side"), F.col("_tie")],
         lasts=[("current_num_workers", F.when(F.col("_side") == 0, F.struct(F.col("_workers").alias("w"))))],
-    ).where(F.col("_side") == 1).select("run_id", F.col("current_num_workers.w").alias("current_num_workers"))
-    return attributed.join(stamped, "run_id").select(*_actual_columns(), "cluster_source", "current_num_workers")
+    )
+    return stamped.where(F.col("_side") == 1).select("_run.*", F.col("current_num_workers.w").alias("current_num_workers"))
 
 
 def cluster_job_report(latest_clusters: DataFrame, latest_jobs: DataFrame, bridge: DataFrame,

@@ -2,7 +2,7 @@
 
 Every per-cluster running value (numbering, carried autoscale bounds, the last
 termination, the previous state) is computed with ``ordered_scan``, which
-splits each cluster's rows into time buckets.  One shared cluster holding a
+splits a busy cluster's rows into time buckets.  One shared cluster holding a
 large share of all events is therefore spread over many tasks instead of one.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcost.functions.columns import MS_PER_DAY, MS_PER_HOUR, epoch_ms_to_utc
-from fleetcost.functions.scan import ordered_scan
+from fleetcost.functions.scan import in_buckets, ordered_scan
 
 TIMELINE_TYPES = ["RUNNING", "RESIZING", "TERMINATING"]
 FILLER_STATE = "TERMINATED"
@@ -24,6 +24,11 @@ def _bucket(ts: str = "timestamp", width: int = SCAN_BUCKET_MS) -> Column:
     return F.floor(F.col(ts) / F.lit(width))
 
 
+def _group(rows: DataFrame) -> list[str]:
+    """The column with the scan group of each row, if there is one."""
+    return [c for c in rows.columns if c == "_b"]
+
+
 def timeline_events(raw_events: DataFrame) -> DataFrame:
     """Distinct landed events of the timeline types, with worker counts and own bounds.
 
@@ -50,7 +55,7 @@ def _scan_real(events: DataFrame, known: DataFrame | None, bucket_ms: int) -> Da
     is_edge = F.col("type").isin("RUNNING", "TERMINATING")
     positive = lambda c: F.when(F.col(c) > 0, F.col(c))
     return ordered_scan(
-        events, ["cluster_id"], _bucket(width=bucket_ms),
+        in_buckets(events, ["cluster_id"], _bucket(width=bucket_ms), known), ["cluster_id"], None,
         [F.col("timestamp"), F.col("page_no"), F.col("page_pos")],
         index="_real_no",
         lasts=[("_last_min", F.col("own_min")), ("_last_max", F.col("own_max"))],
@@ -59,7 +64,6 @@ def _scan_real(events: DataFrame, known: DataFrame | None, bucket_ms: int) -> Da
             ("_last_term", F.when(F.col("type") == "TERMINATING", F.col("timestamp"))),
         ],
         first_befores=[("_first_min", positive("own_min")), ("_first_max", positive("own_max"))],
-        key_filter=known,
     )
 
 
@@ -95,7 +99,7 @@ def timeline_stretches(raw_events: DataFrame, known_clusters: DataFrame | None =
     """
     scanned = _scan_real(timeline_events(raw_events), known_clusters, bucket_ms).select(
         "cluster_id", "timestamp", "type", "page_no", "page_pos", "current_num_workers", "target_num_workers",
-        "_real_no", "_prev_edge", "_last_term",
+        "_real_no", "_prev_edge", "_last_term", "_b",
         F.coalesce(F.col("_last_min"), F.lit(0)).alias("cluster_min_workers"),
         F.coalesce(F.col("_last_max"), F.lit(0)).alias("cluster_max_workers"),
     )
@@ -103,7 +107,7 @@ def timeline_stretches(raw_events: DataFrame, known_clusters: DataFrame | None =
     # Fillers due strictly before a time, for a cluster off since another.
     due = lambda since, until: F.greatest(F.floor((until - since - F.lit(1)) / F.lit(filler_step_ms)), F.lit(0))
     numbered = ordered_scan(
-        scanned, ["cluster_id"], _bucket(width=bucket_ms), [ts, F.col("page_no"), F.col("page_pos")],
+        scanned, ["cluster_id"], None, [ts, F.col("page_no"), F.col("page_pos")],
         sums=[("_filled", F.when((kind == "RUNNING") & was_off, due(F.col("_last_term"), ts)))],
         leads=[("_next_ts", ts)],
         nexts=[("_next_edge", F.when(kind != "RESIZING", F.struct("type", "cluster_min_workers", "cluster_max_workers")))],
@@ -112,7 +116,7 @@ def timeline_stretches(raw_events: DataFrame, known_clusters: DataFrame | None =
     off = numbered.withColumn("_off_since", F.when(F.col("_next_edge.type") == "RUNNING", off_since))
     past = F.when(F.col("_off_since").isNull(), F.lit(0)).otherwise(due(F.col("_off_since"), ts))
     return off.select(
-        "cluster_id", "timestamp", "type", "current_num_workers", "target_num_workers", "cluster_min_workers", "cluster_max_workers",
+        "cluster_id", "_b", "timestamp", "type", "current_num_workers", "target_num_workers", "cluster_min_workers", "cluster_max_workers",
         (F.col("_real_no") + F.col("_filled") + past).alias("cluster_event_no"),
         F.when(F.col("_off_since").isNull(), F.lit(0)).otherwise(due(F.col("_off_since"), F.col("_next_ts")) - past).alias("fillers"),
         (F.col("_off_since") + past * F.lit(filler_step_ms)).alias("fillers_after"),
@@ -246,13 +250,13 @@ def uptime_rows(timeline: DataFrame, end_of_data: Column, bucket_ms: int = SCAN_
 
     A cluster starts down.  After a TERMINATING row it is down, after any other
     row up.  ``_seg_end`` is the next real row's time, or ``end_of_data`` for
-    the last row.
+    the last row.  Rows that carry their scan group, ``_b``, are not grouped again.
     """
     real = timeline.where(F.col("cluster_state") != FILLER_STATE).select(
-        "cluster_id", "cluster_event_no", "timestamp", "cluster_state", "current_num_workers"
+        "cluster_id", "cluster_event_no", "timestamp", "cluster_state", "current_num_workers", *_group(timeline)
     )
     scanned = ordered_scan(
-        real, ["cluster_id"], _bucket(width=bucket_ms), [F.col("cluster_event_no")],
+        real, ["cluster_id"], None if _group(real) else _bucket(width=bucket_ms), [F.col("cluster_event_no")],
         last_befores=[("_was_up", F.col("cluster_state") != "TERMINATING")],
         leads=[("_next_ts", F.col("timestamp"))],
     )
@@ -274,10 +278,10 @@ def uptime_intervals(rows: DataFrame, end_of_data: Column, bucket_ms: int = SCAN
     interval number.  Only these boundary rows are scanned a second time.
     """
     bounds = rows.where(F.col("_starts") | F.col("_ends")).select(
-        "cluster_id", "cluster_event_no", "timestamp", "_starts"
+        "cluster_id", "cluster_event_no", "timestamp", "_starts", *_group(rows)
     )
     numbered = ordered_scan(
-        bounds, ["cluster_id"], _bucket(width=bucket_ms), [F.col("cluster_event_no")], index="_bound_no"
+        bounds, ["cluster_id"], None if _group(bounds) else _bucket(width=bucket_ms), [F.col("cluster_event_no")], index="_bound_no"
     )
     grouped = numbered.groupBy("cluster_id", F.floor((F.col("_bound_no") + 1) / 2).cast("int").alias("interval_no")).agg(
         F.max(F.when(F.col("_starts"), F.col("timestamp"))).alias("up_from"),

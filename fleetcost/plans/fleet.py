@@ -72,9 +72,14 @@ class Fleet:
     def clusters(self) -> DataFrame:
         return clusters_ops.clusters_table(self.listed_clusters, self.inferred_clusters)
 
+    @cached_property
+    def stored_clusters(self) -> DataFrame:
+        """All clusters written once, for reports that need them in more than one place: recovering some takes the snapshots of all runs."""
+        return stored_copy(self.clusters, "clusters")
+
     @cached_property
     def known_clusters(self) -> DataFrame:
-        return self.clusters.select("cluster_id")
+        return self.stored_clusters.select("cluster_id")
 
     @cached_property
     def listed_jobs(self) -> DataFrame:
@@ -159,7 +164,7 @@ class Fleet:
 
     @cached_property
     def uptime_rows(self) -> DataFrame:
-        real = timeline_ops.events_of(self.stretches, most_fillers=0)
+        real = timeline_ops.events_of(self.stretches, "_b", most_fillers=0)
         return stored_copy(timeline_ops.uptime_rows(real, self.end_of_events), "uptime")
 
     @cached_property
@@ -183,4 +188,4 @@ class Fleet:
 
     @cached_property
     def runs_by_actual_cluster(self) -> DataFrame:
-        return links_ops.runs_by_actual_cluster(self.clusters, self.runs, self.jobs)
+        return links_ops.runs_by_actual_cluster(self.stored_clusters, self.runs, self.jobs)

@@ -290,7 +290,7 @@ def sku_sizing_from_store(spark: SparkSession, data_dir: str, warehouse: str | N
 def check_constraints(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     fleet = Fleet.from_dir(spark, data_dir)
     tables = {
-        "clusters": fleet.clusters,
+        "clusters": fleet.stored_clusters,
         "jobs": fleet.jobs,
         "jobs_run": fleet.run_rows.select(*[c for c in RUN_COLUMNS if c != "run_event_no"]),
         "cluster_events": fleet.timeline,

@@ -160,12 +160,12 @@ def cluster_jobs_bridged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_events_named(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _fleet(spark, data_dir)
-    return links.cluster_events_named(f.clusters, f.stretches)
+    return links.cluster_events_named(f.stored_clusters, f.stretches)
 
 
 def cluster_events_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _fleet(spark, data_dir)
-    return links.cluster_events_enriched(f.stretches, f.clusters)
+    return links.cluster_events_enriched(f.stretches, f.stored_clusters)
 
 
 def runs_by_pinned_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def cluster_uptime_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     per_cluster = f.daily_node_hours.groupBy("cluster_id").agg(
         F.sum("up_hours").alias("up_hours"), F.sum("worker_hours").alias("worker_hours")
     )
-    priced = per_cluster.join(f.clusters.select("cluster_id", "node_type_id"), "cluster_id", "left").join(
+    priced = per_cluster.join(f.stored_clusters.select("cluster_id", "node_type_id"), "cluster_id", "left").join(
         f.prices.select(F.col("sku").alias("node_type_id"), "hourly_price"), "node_type_id", "left"
     )
     return priced.where(F.col("up_hours") > 0).select(
@@ -250,13 +250,13 @@ def missed_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def autotermination_savings(spark: SparkSession, data_dir: str, waits: Sequence[int] = idle.WAIT_MINUTES) -> DataFrame:
     """What stopping idle clusters after so many minutes would have saved, per cluster and wait."""
     f = _fleet(spark, data_dir)
-    return idle.autotermination_savings(f.usage_segments, f.clusters, f.prices, waits)
+    return idle.autotermination_savings(f.usage_segments, f.stored_clusters, f.prices, waits)
 
 
 def cluster_cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's cost by its runs beside that of its uptime and of its idle time."""
     f = _fleet(spark, data_dir)
-    return idle.cost_reconciliation(f.usage_segments, f.run_rows, f.run_costs, f.clusters, f.prices)
+    return idle.cost_reconciliation(f.usage_segments, f.run_rows, f.run_costs, f.stored_clusters, f.prices)
 
 
 # -- cost and sizing ------------------------------------------------------------------------
@@ -376,16 +376,16 @@ def dataset_frames(fleet: Fleet) -> dict[str, DataFrame]:
     """The curated tables and dashboard datasets, by dataset name."""
     attributed = fleet.runs_by_actual_cluster
     return {
-        "clusters": fleet.clusters,
+        "clusters": fleet.stored_clusters,
         "jobs": fleet.jobs,
         "jobs_run": fleet.runs,
         "cluster_events": timeline_ops.events_of(fleet.stored_stretches),
         "sku_price": fleet.prices,
-        "cluster_jobs_direct": links.cluster_jobs_direct(fleet.clusters, fleet.jobs),
-        "cluster_events_named": links.cluster_events_named(fleet.clusters, fleet.stored_stretches),
-        "runs_by_pinned_cluster": links.runs_by_pinned_cluster(fleet.clusters, fleet.jobs, fleet.runs),
+        "cluster_jobs_direct": links.cluster_jobs_direct(fleet.stored_clusters, fleet.jobs),
+        "cluster_events_named": links.cluster_events_named(fleet.stored_clusters, fleet.stored_stretches),
+        "runs_by_pinned_cluster": links.runs_by_pinned_cluster(fleet.stored_clusters, fleet.jobs, fleet.runs),
         "runs_by_actual_cluster": attributed.drop("cluster_source"),
-        "cluster_events_enriched": links.cluster_events_enriched(fleet.stored_stretches, fleet.clusters),
+        "cluster_events_enriched": links.cluster_events_enriched(fleet.stored_stretches, fleet.stored_clusters),
         "runs_with_cluster_events": links.runs_with_cluster_events(attributed, fleet.size_changes),
     }
 

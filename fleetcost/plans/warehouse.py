@@ -22,7 +22,7 @@ from fleetcost.sources.store import TableStore, passing_copies
 
 #: The curated tables and how the fleet model gives them.
 TABLES = {
-    "clusters": lambda f: f.clusters.select(*CLUSTER_COLUMNS),
+    "clusters": lambda f: f.stored_clusters.select(*CLUSTER_COLUMNS),
     "jobs": lambda f: f.jobs.select(*JOB_COLUMNS),
     "jobs_run": lambda f: f.runs,
     "cluster_events": lambda f: f.timeline,

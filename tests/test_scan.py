@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetcost.functions.scan import global_positions, ordered_scan
+from fleetcost.functions import scan
+from fleetcost.functions.scan import global_positions, in_buckets, ordered_scan
 
 
 def _rows(n=3000, seed=7):
@@ -19,7 +20,9 @@ def _rows(n=3000, seed=7):
     return out
 
 
-def test_ordered_scan_equals_plain_windows(spark):
+@pytest.mark.parametrize("whole", [0, 50, 10_000])
+def test_ordered_scan_equals_plain_windows(spark, monkeypatch, whole):
+    monkeypatch.setattr(scan, "WHOLE_KEY", whole)
     df = spark.createDataFrame(_rows(), "k string, ts bigint, seq int, v int")
     order = [F.col("ts"), F.col("seq")]
     scanned = ordered_scan(
@@ -55,6 +58,17 @@ def test_ordered_scan_equals_plain_windows(spark):
     assert got == want
 
 
+def test_only_busy_keys_are_split(spark, monkeypatch):
+    monkeypatch.setattr(scan, "WHOLE_KEY", 50)
+    df = spark.createDataFrame(_rows(), "k string, ts bigint, seq int, v int")
+    known = spark.createDataFrame([("hot",), ("k1",), ("k2",), ("k1",), ("absent",)], "k string")
+    grouped = in_buckets(df, ["k"], F.floor(F.col("ts") / F.lit(997)), known)
+    got = {r.k: (r.n, r.groups) for r in grouped.groupBy("k").agg(F.count("*").alias("n"), F.count_distinct("_b").alias("groups")).collect()}
+    rows = {r.k: r.n for r in df.groupBy("k").agg(F.count("*").alias("n")).collect()}
+    assert got.keys() == {"hot", "k1", "k2"} and all(n == rows[k] for k, (n, _) in got.items())
+    assert got["hot"][1] > 90 and got["k1"][1] == got["k2"][1] == 1
+
+
 def test_global_positions_are_dense_and_ordered(spark):
     df = spark.createDataFrame(_rows(2000, seed=3), "k string, ts bigint, seq int, v int").repartition(5)
     got = [(r.position, r.ts, r.seq) for r in global_positions(df, [F.col("ts"), F.col("seq")]).collect()]

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from fleetcost.functions import scan
 from fleetcost.operators import timeline
 
 STEP = 10
@@ -38,7 +40,9 @@ def _found(df):
     return sorted(map(tuple, df.select(*columns).collect()))
 
 
-def test_fillers_equal_a_plain_walk_also_when_resized_while_off(spark):
+@pytest.mark.parametrize("whole", [0, 100, 10_000])
+def test_fillers_equal_a_plain_walk_also_when_resized_while_off(spark, monkeypatch, whole):
+    monkeypatch.setattr(scan, "WHOLE_KEY", whole)
     rows, events = _events(spark)
     want = _walk(rows)
     assert _found(timeline.cluster_timeline(events, filler_step_ms=STEP, bucket_ms=170)) == want
@@ -49,3 +53,13 @@ def test_fillers_equal_a_plain_walk_also_when_resized_while_off(spark):
 def test_fillers_are_written_out_after_the_last_shuffle(spark):
     plan = timeline.cluster_timeline(_events(spark)[1])._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_scans_of_one_timeline_write_its_rows_down_once(spark, monkeypatch):
+    written = []
+    store = scan.stored_copy
+    monkeypatch.setattr(scan, "stored_copy", lambda df, label: written.append(label) or store(df, label))
+    stretches = timeline.timeline_stretches(_events(spark)[1])
+    rows = timeline.uptime_rows(timeline.events_of(stretches, "_b", most_fillers=0), F.lit(3000))
+    timeline.uptime_intervals(rows, F.lit(3000))
+    assert written.count("scan") == 1
