@@ -34,14 +34,17 @@ WHOLE_KEY = 10_000
 _WHOLE = -(1 << 62)
 
 
-def in_buckets(df: DataFrame, keys: Sequence[str], bucket: Column, key_filter: DataFrame | None = None) -> DataFrame:
-    """``df`` written down once, with the group of each row that ``ordered_scan`` scans in one piece as ``_b``.
+def in_buckets(df: DataFrame, keys: Sequence[str], bucket: Column, key_filter: DataFrame | None = None,
+               stored: bool = True) -> DataFrame:
+    """``df`` with the group of each row that ``ordered_scan`` scans in one piece as ``_b``.
 
     Scans that follow each other on its rows shuffle them only once.  Rows without a key or a bucket
-    are left out, as are keys that ``key_filter`` lacks when it is given.
+    are left out, as are keys that ``key_filter`` lacks when it is given.  ``df`` is written down first
+    unless ``stored`` is false, which suits rows that come almost straight from a table.
     """
     keys = list(keys)
-    rows = stored_copy(df.withColumn("_at", bucket.cast("bigint")).dropna(subset=[*keys, "_at"]), "scan")
+    rows = df.withColumn("_at", bucket.cast("bigint")).dropna(subset=[*keys, "_at"])
+    rows = stored_copy(rows, "scan") if stored else rows
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > WHOLE_KEY)
     # At most one key for every WHOLE_KEY rows.
     busy = F.broadcast(stored_copy(counts.select(*keys, F.lit(True).alias("_busy")), "busy-keys"))

@@ -55,7 +55,7 @@ def _scan_real(events: DataFrame, known: DataFrame | None, bucket_ms: int) -> Da
     is_edge = F.col("type").isin("RUNNING", "TERMINATING")
     positive = lambda c: F.when(F.col(c) > 0, F.col(c))
     return ordered_scan(
-        in_buckets(events, ["cluster_id"], _bucket(width=bucket_ms), known), ["cluster_id"], None,
+        in_buckets(events, ["cluster_id"], _bucket(width=bucket_ms), known, stored=False), ["cluster_id"], None,
         [F.col("timestamp"), F.col("page_no"), F.col("page_pos")],
         index="_real_no",
         lasts=[("_last_min", F.col("own_min")), ("_last_max", F.col("own_max"))],

@@ -62,4 +62,4 @@ def test_scans_of_one_timeline_write_its_rows_down_once(spark, monkeypatch):
     stretches = timeline.timeline_stretches(_events(spark)[1])
     rows = timeline.uptime_rows(timeline.events_of(stretches, "_b", most_fillers=0), F.lit(3000))
     timeline.uptime_intervals(rows, F.lit(3000))
-    assert written.count("scan") == 1
+    assert written.count("scan") == 0  # not even once: they come straight from the landed table
