@@ -98,6 +98,16 @@ def test_repeated_passages_inside_lines_are_cut(spark):
     assert [r.text for r in got.collect()] == [passage, "a \nb", "c\nd", "e"]
 
 
+def test_a_copied_passage_is_one_span_also_among_few_different_words(spark):
+    rng = random.Random(4)
+    shared = [rng.choice("ab") + "c" * rng.randrange(9) for _ in range(300)] + ["same"] * 90
+    texts = [" ".join(shared[:300]), " ".join(["x", *shared[20:220], "y"]), " ".join(["z"] + shared[300:])]
+    docs = _docs(spark, texts)
+    keys = {r.key: r.doc_id for r in docs.select("doc_id", repeated_lines._key(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))).alias("key")).collect()}
+    got = {keys[r.key]: [tuple(s) for s in r.spans] for r in repeated_lines.repeated_runs(docs).collect()}
+    assert got == {1: [(1, 151)], 2: [(2, 41)]}
+
+
 def test_near_texts_equal_brute_force(spark):
     rng = random.Random(5)
     texts = list(ODD_TEXTS)
