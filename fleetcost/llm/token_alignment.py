@@ -42,7 +42,7 @@ PIECE_CHARS = 50_000
 #: Fragments that are joined in one task.
 FAN_IN = 16
 #: Characters in stretches of text that a worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 #: Stretches that are encoded together.
 TOGETHER = 10_000
 _SHIFT = 32
@@ -152,6 +152,12 @@ class Aligner:
             self.learn(stretches)
             return [self.known[s] for s in stretches]
 
+    def align_all(self, texts: list[str]) -> Iterator[Closed]:
+        """The alignments of whole texts, each cut up once."""
+        cut = [_CUT.split(t) if t else [] for t in texts]
+        self.learn(chain.from_iterable(cut))
+        return (together(self.close(stretches)) for stretches in cut)
+
     def fragment(self, text: str) -> Fragment:
         parts = _CUT.split(text)
         return Fragment(parts[0], together(self.close(parts[1:-1])), parts[-1]) if len(parts) > 1 else Fragment(text)
@@ -248,8 +254,7 @@ def align(docs: DataFrame, byte_level_json: str, piece_model: bytes, doc_id: str
         for batch in batches:
             done = 0
             for part in by_size(batch["text"].fillna("").tolist(), PIECE_CHARS * FAN_IN):
-                aligner.learn(s for t in part if t for s in _CUT.split(t))
-                found = pd.DataFrame([_row(aligner.finish(aligner.fragment(t))) for t in part])
+                found = pd.DataFrame([*map(_row, aligner.align_all(part))])
                 yield found.assign(id=batch["id"].iloc[done: done + len(part)].to_numpy(), block=next(part_no))
                 done += len(part)
         aligner.forget()  # the worker stays, and later stages need its memory
