@@ -32,28 +32,48 @@ Spec = Sequence[tuple[str, Column]]
 WHOLE_KEY = 10_000
 #: The bucket of all rows of such a key.
 _WHOLE = -(1 << 62)
+#: Rows that one task sorts at once.  The windows of a scan together hold each row several times.
+TASK_ROWS = 250_000
+
+
+def in_tasks(df: DataFrame, columns: Sequence[str], rows: int) -> DataFrame:
+    """``df``, which has about so many ``rows``, dealt by ``columns`` so that a task gets about ``TASK_ROWS`` of them.
+
+    Left alone, partitions are merged by their compressed size.  Short or repetitive rows then come
+    by the million into one task, and its sorts outgrow the memory.
+    """
+    spark = df.sparkSession
+    tasks = -(-rows // TASK_ROWS)
+    if tasks <= spark.sparkContext.defaultParallelism:  # merging leaves at least a partition per core
+        return df
+    return df.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *columns)
 
 
 def in_buckets(df: DataFrame, keys: Sequence[str], bucket: Column, key_filter: DataFrame | None = None,
-               stored: bool = True) -> DataFrame:
+               counted: DataFrame | None = None) -> DataFrame:
     """``df`` with the group of each row that ``ordered_scan`` scans in one piece as ``_b``.
 
     Scans that follow each other on its rows shuffle them only once.  Rows without a key or a bucket
-    are left out, as are keys that ``key_filter`` lacks when it is given.  ``df`` is written down first
-    unless ``stored`` is false, which suits rows that come almost straight from a table.
+    are left out, as are keys that ``key_filter`` lacks when it is given.  ``df`` is written down first,
+    since its rows are also counted per key.  Where ``df`` comes almost straight from a table, ``counted``
+    gives rows that are cheaper to count: at least those of ``df``, with the columns of key and bucket.
     """
     keys = list(keys)
-    rows = df.withColumn("_at", bucket.cast("bigint")).dropna(subset=[*keys, "_at"])
-    rows = stored_copy(rows, "scan") if stored else rows
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > WHOLE_KEY)
+    placed = lambda rows: rows.withColumn("_at", bucket.cast("bigint")).dropna(subset=[*keys, "_at"])
+    rows = stored_copy(placed(df), "scan") if counted is None else placed(df)
+    counted = rows if counted is None else placed(counted)
+    counts = stored_copy(counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "key-rows")
     # At most one key for every WHOLE_KEY rows.
-    busy = F.broadcast(stored_copy(counts.select(*keys, F.lit(True).alias("_busy")), "busy-keys"))
+    busy = F.broadcast(counts.where(F.col("_n") > WHOLE_KEY).select(*keys, F.lit(True).alias("_busy")))
     grouped = rows.join(busy, keys, "left").select(*df.columns, F.when(F.col("_busy"), F.col("_at")).otherwise(F.lit(_WHOLE)).alias("_b"))
+    grouped = in_tasks(grouped, [*keys, "_b"], counts.agg(F.sum("_n")).first()[0] or 0)
     if key_filter is None:
         return grouped
-    buckets = F.broadcast(rows.join(busy, keys).groupBy(*keys).agg(F.collect_set("_at").alias("_all")))
+    buckets = F.broadcast(counted.join(busy, keys).groupBy(*keys).agg(F.collect_set("_at").alias("_all")))
     wanted = key_filter.select(*keys).join(buckets, keys, "left").select(*keys, F.explode(F.coalesce("_all", F.array(F.lit(_WHOLE)))).alias("_b"))
-    return grouped.join(wanted, [*keys, "_b"], "left_semi")
+    # A semi join would be moved before the dealing, and the rows shuffled for each of the two.
+    # Merged, since rows that compress well could be broadcast instead of the keys.
+    return grouped.join(wanted.distinct().hint("merge"), [*keys, "_b"]).select(*grouped.columns)
 
 
 def ordered_scan(

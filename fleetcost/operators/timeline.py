@@ -51,11 +51,12 @@ def timeline_events(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def _scan_real(events: DataFrame, known: DataFrame | None, bucket_ms: int) -> DataFrame:
+def _scan_real(raw_events: DataFrame, known: DataFrame | None, bucket_ms: int) -> DataFrame:
+    landed = raw_events.where(F.col("type").isin(*TIMELINE_TYPES)).select("cluster_id", "timestamp")
     is_edge = F.col("type").isin("RUNNING", "TERMINATING")
     positive = lambda c: F.when(F.col(c) > 0, F.col(c))
     return ordered_scan(
-        in_buckets(events, ["cluster_id"], _bucket(width=bucket_ms), known, stored=False), ["cluster_id"], None,
+        in_buckets(timeline_events(raw_events), ["cluster_id"], _bucket(width=bucket_ms), known, landed), ["cluster_id"], None,
         [F.col("timestamp"), F.col("page_no"), F.col("page_pos")],
         index="_real_no",
         lasts=[("_last_min", F.col("own_min")), ("_last_max", F.col("own_max"))],
@@ -97,7 +98,7 @@ def timeline_stretches(raw_events: DataFrame, known_clusters: DataFrame | None =
     Fillers can outnumber real rows many times.  Their places follow from the real rows alone, so
     only these are shuffled and numbered, and ``events_of`` writes the fillers out where they are wanted.
     """
-    scanned = _scan_real(timeline_events(raw_events), known_clusters, bucket_ms).select(
+    scanned = _scan_real(raw_events, known_clusters, bucket_ms).select(
         "cluster_id", "timestamp", "type", "page_no", "page_pos", "current_num_workers", "target_num_workers",
         "_real_no", "_prev_edge", "_last_term", "_b",
         F.coalesce(F.col("_last_min"), F.lit(0)).alias("cluster_min_workers"),
@@ -169,7 +170,7 @@ def cluster_timeline_compat(raw_events: DataFrame, known_clusters: DataFrame | N
     TERMINATING refills the hours since it, numbered on from the RUNNING's own
     number, so numbers repeat.
     """
-    scanned = _scan_real(timeline_events(raw_events), known_clusters, bucket_ms)
+    scanned = _scan_real(raw_events, known_clusters, bucket_ms)
     bound = lambda own, first: F.coalesce(F.when(F.col(own) != 0, F.col(own)), F.col(first), F.lit(0))
     scanned = scanned.select(
         "*",

@@ -69,6 +69,17 @@ def test_only_busy_keys_are_split(spark, monkeypatch):
     assert got["hot"][1] > 90 and got["k1"][1] == got["k2"][1] == 1
 
 
+def test_repetitive_rows_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(scan, "WHOLE_KEY", 50)
+    monkeypatch.setattr(scan, "TASK_ROWS", 200)
+    df = spark.range(6000).selectExpr("id % 300 AS k", "id AS ts")
+    known = df.select("k").distinct()
+    for key_filter, counted in ((None, None), (known, None), (known, df)):
+        grouped = in_buckets(df, ["k"], F.floor(F.col("ts") / F.lit(997)), key_filter, counted)
+        tasks = [r.n for r in grouped.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+        assert sum(tasks) == 6000 and max(tasks) < 600
+
+
 def test_global_positions_are_dense_and_ordered(spark):
     df = spark.createDataFrame(_rows(2000, seed=3), "k string, ts bigint, seq int, v int").repartition(5)
     got = [(r.position, r.ts, r.seq) for r in global_positions(df, [F.col("ts"), F.col("seq")]).collect()]
