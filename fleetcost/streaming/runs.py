@@ -18,6 +18,8 @@ from fleetcost.operators import cost
 from fleetcost.plans.fleet import Fleet
 from fleetcost.plans.loads import FleetStore
 from fleetcost.schemas import RAW_RUNS_DDL
+from fleetcost.sources.landed import latest_snapshot
+from fleetcost.sources.store import passing_copies, stored_copy
 
 
 def read_run_pages(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -37,14 +39,12 @@ def ingest_runs(pages: DataFrame, store: FleetStore, static: dict[str, DataFrame
     batch's runs are reconciled against.
     """
     def load(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            fleet = Fleet(store.spark, {**static, "raw_runs": batch})
-            store.load_runs(fleet, batch_id=f"{epoch_id:09d}")
+        # Loading reads the batch many times.  Written down, each time costs only the columns it needs.
+        with passing_copies(store.spark):
+            latest = stored_copy(latest_snapshot(batch, ["run_id"]), "landed-runs")
+            store.load_runs(Fleet(store.spark, {**static, "raw_runs": latest}), batch_id=f"{epoch_id:09d}")
             if after_batch is not None:
                 after_batch(store)
-        finally:
-            batch.unpersist()
 
     return (
         pages.writeStream.foreachBatch(load)
